@@ -1,0 +1,22 @@
+"""Joins against catalog-sized tables: broadcast only below a counted size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# About 10 MB of narrow catalog rows; above it the join shuffles both sides.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to a side expected to be small, broadcasting it only when it is.
+
+    The small side is counted first (a cheap scan of a catalog table).  Within the
+    limit it is broadcast, so ``big`` is not shuffled; beyond it the join falls back
+    to an ordinary shuffled join and the optimizer's own choice.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
