@@ -3,7 +3,9 @@
 Floats print as the shortest plain decimal that reads back as the same 32-bit
 float, with at least one digit after the point (30.4, 21.0, 3.7995248).  The text
 is built from JVM expressions: the first precision whose text parses back to the
-same float wins, which is the shortest round-trip form in plain notation.
+same float wins, which is the shortest round-trip form in plain notation.  Each
+candidate is rounded half-to-even, so when two candidates of that length both
+read back (an exact tie) the even digit is chosen.
 """
 
 from __future__ import annotations
@@ -21,12 +23,23 @@ def float_text(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     f = col.cast("float")
     d = f.cast("double")
-    tries = []
+    # Zero keeps its sign ("-0.0"), which rounding would drop.
+    tries = [F.when(f == 0, F.format_string("%.1f", d))]
     for p in range(1, MAX_DECIMALS + 1):
-        text = F.format_string(f"%.{p}f", d)
+        text = F.format_string(f"%.{p}f", F.bround(d, p))
         tries.append(F.when(text.try_cast("float") == f, text))
     # NaN and infinities never compare equal after a round trip; print them as Spark does.
-    return F.when(f.isNull(), F.lit("null")).otherwise(F.coalesce(*tries, f.cast("string")))
+    return F.when(f.isNull(), F.lit("null")).otherwise(F.coalesce(*tries, _expand_exponent(f.cast("string"))))
+
+
+def _expand_exponent(text: Column) -> Column:
+    """``9.7012335E-6`` as ``0.0000097012335``; other text is returned as it is."""
+    m = r"^(-?)([0-9])\.([0-9]+)E-([0-9]+)$"
+    sign, lead, frac = (F.regexp_extract(text, m, i) for i in (1, 2, 3))
+    zeros = F.regexp_extract(text, m, 4).cast("int") - F.lit(1)
+    digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
+    plain = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), zeros), digits)
+    return F.when(text.rlike(m), plain).otherwise(text)
 
 
 def value_text(c: str | Column, dtype: T.DataType) -> Column:

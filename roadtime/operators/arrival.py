@@ -53,6 +53,8 @@ def range_buckets(df: DataFrame, key: Column, buckets: int) -> DataFrame:
         bounds = keyed.select("_bkey").stat.approxQuantile("_bkey", probs, rel_err)
         inner = sorted({b for b in bounds if b is not None})
         splits = [-float("inf")] + inner + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn("bucket", F.lit(0))
     bucketed = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket",
                           handleInvalid="keep").transform(keyed)
     return bucketed.withColumn("bucket", F.col("_bucket").cast("int")).drop("_bkey", "_bucket")
