@@ -210,3 +210,7 @@ def hardest_brake_from_files(spark: SparkSession, paths: str | list[str], join_p
 
 def scan_report_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return scan_reports(spark, paths)
+
+
+def lateness_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disorder.lateness_quantiles_exact(position_reports(spark, data_dir))

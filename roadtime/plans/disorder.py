@@ -220,3 +220,26 @@ def lost_brake_alerts(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int
     rows = diff.where(F.col("_lost") > 0).select(*key, F.explode(parts).alias("_p"))
     rows = rows.select(*key, "_p.cause", "_p.copies").where(F.col("copies") > 0)
     return expand_copies(rows)
+
+
+def lateness_quantiles_exact(reports: DataFrame, quantiles: Sequence[float] = LATENESS_QUANTILES,
+                             buckets: int | None = None) -> DataFrame:
+    """Exact quantiles of lateness among late reports, from a histogram.
+
+    Lateness is whole seconds, so the histogram has at most one row per second of
+    the run's time span however many reports there are.  The answer for ``q`` is
+    the smallest lateness whose cumulative count reaches ``ceil(q * n)``.
+    """
+    from pyspark.sql import Window
+
+    pos = report_positions(reports, buckets)
+    late = pos.where(F.col("time_s") < F.col("prior_max")).select(lateness().alias("lateness_s"), "copies")
+    hist = late.groupBy("lateness_s").agg(F.sum("copies").alias("n"))
+    # One row per distinct lateness second: bounded by the time span, not the data size.
+    cum = hist.select("lateness_s", F.sum("n").over(
+        Window.orderBy("lateness_s").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("n").over(Window.partitionBy()).alias("total"))
+    qs = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
+    asked = cum.select("*", qs).where(F.col("cum") >= F.ceil(F.col("q") * F.col("total")))
+    out = asked.groupBy("q").agg(F.min("lateness_s").alias("lateness_s"), F.first("total").alias("late_reports"))
+    return out.select("q", "lateness_s", F.col("late_reports").cast("long").alias("late_reports"))

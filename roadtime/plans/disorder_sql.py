@@ -120,3 +120,12 @@ parts AS (
 )
 SELECT time_s, vid, speed, avg_speed, cause FROM parts, range(n) WHERE n > 0
 """
+
+LATENESS_QUANTILES_EXACT_SQL = _with("""
+SELECT q, min(lateness_s) AS lateness_s, any_value(total) AS late_reports
+FROM (SELECT lateness_s, sum(n) OVER (ORDER BY lateness_s) AS cum, sum(n) OVER () AS total
+      FROM (SELECT lateness_s, count(*) AS n FROM late GROUP BY lateness_s)),
+     (SELECT unnest([0.5, 0.9, 0.99, 0.999]) AS q)
+WHERE cum >= ceil(q * total)
+GROUP BY q
+""")
