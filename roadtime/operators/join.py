@@ -49,8 +49,10 @@ def interval_join(averages: DataFrame, reports: DataFrame, size_s: int = AVG_SIZ
         rep = rep.withColumn("_end_s", t - F.pmod(t - F.lit(size_s), F.lit(slide_s)))
     else:
         rep = rep.withColumn("_end_s", F.explode(candidate_ends(t, size_s, slide_s, lower_s, upper_s)))
-    avg = averages.select(F.col("vid").alias("_avid"), end_from_stamp("window_ts_ms").alias("_aend"),
-                          "window_ts_ms", "avg_speed")
+    # Averages that still carry their window end keep the partitioning of the
+    # aggregation that made them, so the join needs no second shuffle of that side.
+    end = F.col("end_s") if "end_s" in averages.columns else end_from_stamp("window_ts_ms")
+    avg = averages.select(F.col("vid").alias("_avid"), end.alias("_aend"), "window_ts_ms", "avg_speed")
     if partitions:
         rep = rep.repartition(partitions, "vid", "_end_s")
         avg = avg.repartition(partitions, "_avid", "_aend")

@@ -42,7 +42,7 @@ def joined_reports(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int =
                    partitions: int | None = None) -> DataFrame:
     """Every report joined to its vehicle's window averages (null speeds ignored)."""
     essential = project_essential(reports).where(F.col("speed").isNotNull())
-    averages = sliding_avg_speed(essential, size_s, slide_s)
+    averages = sliding_avg_speed(essential, size_s, slide_s, keep_end=True)
     return interval_join(averages, essential, size_s, slide_s, lower_s, upper_s, partitions=partitions)
 
 
@@ -66,9 +66,9 @@ def brake_alerts(reports: DataFrame, trace_dir: str | TraceRun | None = None, si
     if run:
         run.tap(essential, "essential", "Essential", ("time_s", "vid", "speed"))
     essential = essential.where(F.col("speed").isNotNull())
-    averages = sliding_avg_speed(essential, size_s, slide_s)
+    averages = sliding_avg_speed(essential, size_s, slide_s, keep_end=True)
     if run:
-        closed = closed_windows(averages, reports)
+        closed = closed_windows(averages.drop("end_s"), reports)
         run.tap(closed, "average", "Average", ("window_ts_ms", "vid", "avg_speed"),
                 event_ms=F.col("window_ts_ms"))
     joined = interval_join(averages, essential, size_s, slide_s, lower_s, upper_s, partitions=partitions)

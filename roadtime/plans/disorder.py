@@ -53,7 +53,7 @@ def disorder_audit(reports: DataFrame, buckets: int | None = None) -> DataFrame:
 
 def bounded_delay_avg(reports: DataFrame, delay_s: int = 60, size_s: int = AVG_SIZE_S,
                       slide_s: int = AVG_SLIDE_S, buckets: int | None = None,
-                      positions: DataFrame | None = None) -> DataFrame:
+                      positions: DataFrame | None = None, keep_end: bool = False) -> DataFrame:
     """Sliding-window means under a watermark ``delay_s`` behind the newest arrival.
 
     A report counts in a window ending at ``e`` unless ``e <= prior_max - delay_s``,
@@ -62,7 +62,8 @@ def bounded_delay_avg(reports: DataFrame, delay_s: int = 60, size_s: int = AVG_S
     pos = positions if positions is not None else report_positions(reports, buckets)
     counted = _counted_rows(pos, delay_s, size_s, slide_s)
     avgs = counted.groupBy("end_s", "vid").agg(mean_speed("speed", "copies").alias("avg_speed"))
-    return avgs.select(stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed")
+    cols = [stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed"] + (["end_s"] if keep_end else [])
+    return avgs.select(*cols)
 
 
 def late_data_avg(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = AVG_SLIDE_S,
@@ -158,7 +159,7 @@ def _strict_alert_positions(reports: DataFrame, delay_s: int, size_s: int, slide
                             avg_above: float, speed_below: int, buckets: int | None,
                             positions: DataFrame | None = None) -> DataFrame:
     pos = positions if positions is not None else report_positions(reports, buckets)
-    averages = bounded_delay_avg(reports, delay_s, size_s, slide_s, positions=pos)
+    averages = bounded_delay_avg(reports, delay_s, size_s, slide_s, positions=pos, keep_end=True)
     on_time = pos.where(~is_late(delay_s=delay_s))
     joined = interval_join(averages, on_time, size_s, slide_s, report_cols=("copies",))
     return strong_brake_filter(joined, avg_above, speed_below)
@@ -202,7 +203,7 @@ def lost_brake_alerts(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int
     """
     pos = report_positions(reports, buckets)
     key = ["time_s", "vid", "speed", "avg_speed"]
-    all_avgs = sliding_avg_speed(pos, size_s, slide_s, weight="copies")
+    all_avgs = sliding_avg_speed(pos, size_s, slide_s, weight="copies", keep_end=True)
     every = interval_join(all_avgs, pos.withColumn("_late", is_late()), size_s, slide_s,
                           report_cols=("copies", "_late"))
     every = strong_brake_filter(every, avg_above, speed_below)
