@@ -39,37 +39,49 @@ def _numeric_key(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
-def range_buckets(df: DataFrame, key: Column, buckets: int) -> DataFrame:
-    """Add ``bucket``: contiguous, roughly equal-sized ranges of ``key``.
+def range_splits(df: DataFrame, key: Column, buckets: int) -> list[float]:
+    """Boundaries cutting ``key`` into roughly equal ranges (approximate quantiles).
 
-    Boundaries are approximate quantiles, so the driver receives at most
-    ``buckets - 1`` numbers whatever the data size.
+    The driver receives at most ``buckets - 1`` numbers whatever the data size.
     """
-    keyed = df.withColumn("_bkey", key)
-    splits = [-float("inf"), float("inf")]
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        rel_err = max(1e-6, 1.0 / (4 * buckets))
-        bounds = keyed.select("_bkey").stat.approxQuantile("_bkey", probs, rel_err)
-        inner = sorted({b for b in bounds if b is not None})
-        splits = [-float("inf")] + inner + [float("inf")]
+    if buckets <= 1:
+        return [-float("inf"), float("inf")]
+    probs = [i / buckets for i in range(1, buckets)]
+    rel_err = max(1e-6, 1.0 / (4 * buckets))
+    bounds = df.select(key.alias("_bkey")).stat.approxQuantile("_bkey", probs, rel_err)
+    inner = sorted({b for b in bounds if b is not None})
+    return [-float("inf")] + inner + [float("inf")]
+
+
+def with_bucket(df: DataFrame, key: Column, splits: list[float]) -> DataFrame:
+    """Add ``bucket``: the range of ``splits`` holding ``key`` (a binary search in the JVM)."""
     if len(splits) < 3:
         return df.withColumn("bucket", F.lit(0))
+    keyed = df.withColumn("_bkey", key)
     bucketed = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket",
                           handleInvalid="keep").transform(keyed)
     return bucketed.withColumn("bucket", F.col("_bucket").cast("int")).drop("_bkey", "_bucket")
 
 
 def with_prior_max(positions: DataFrame, order: Sequence[str], time_col: str = "time_s",
-                   key: Column | None = None, buckets: int | None = None) -> DataFrame:
-    """Add ``prior_max`` to rows that each hold one distinct position of ``order``."""
+                   key: Column | None = None, buckets: int | None = None,
+                   rows: DataFrame | None = None) -> DataFrame:
+    """Add ``prior_max`` to rows that each hold one distinct position of ``order``.
+
+    ``rows`` (the unfolded input, by default ``positions``) supplies the range
+    boundaries and the per-range maxima: both need only the key and the time, a
+    narrow scan with map-side partial aggregation.
+    """
     n = buckets or default_buckets(positions)
     if key is None:
         key = _numeric_key(positions, order[0])
-    pos = range_buckets(positions, key, n)
+    source = rows if rows is not None else positions
+    splits = range_splits(source, key, n)
+    pos = with_bucket(positions, key, splits)
     local = Window.partitionBy("bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     pos = pos.withColumn("_local_prior", F.max(time_col).over(local))
-    per_bucket = pos.groupBy("bucket").agg(F.max(time_col).alias("_bmax"))
+    per_bucket = with_bucket(source.select(key.alias("_k"), F.col(time_col).alias("_t")), F.col("_k"), splits)
+    per_bucket = per_bucket.groupBy("bucket").agg(F.max("_t").alias("_bmax"))
     # One row per bucket: a size fixed by the bucket count, safe to broadcast.
     carry = per_bucket.select(
         "bucket",
@@ -95,7 +107,9 @@ def arrival_positions(rows: DataFrame, carry: Sequence[str] = ("time_s", "vid",
         pos = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     else:
         pos = rows.select(*cols, F.lit(1).cast("long").alias("copies"))
-    return with_prior_max(pos, order, time_col, key, buckets)
+    if key is None:
+        key = _numeric_key(rows, order[0])
+    return with_prior_max(pos, order, time_col, key, buckets, rows=rows)
 
 
 def lateness(prior_max: str = "prior_max", time_col: str = "time_s") -> Column:
