@@ -28,6 +28,7 @@ from roadtime.operators.projection import strong_brake_filter
 from roadtime.operators.replicate import expand_copies
 from roadtime.operators.windows import sliding_avg_speed, with_window_ends
 from roadtime.schema import AVG_ABOVE, AVG_SIZE_S, AVG_SLIDE_S, SPEED_BELOW
+from roadtime.session import materialize
 
 WATERMARK_DELAYS = (0, 1, 5, 30, 60, 120, 300, 600, 1800, 3600)
 LATENESS_QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -201,7 +202,8 @@ def lost_brake_alerts(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int
     Multiset difference on ``time_s, vid, speed, avg_speed`` with a ``cause``:
     ``late_report`` for rows whose report arrived late, else ``changed_average``.
     """
-    pos = report_positions(reports, buckets)
+    # Three branches read the positions: write them once.
+    pos = materialize(report_positions(reports, buckets))
     key = ["time_s", "vid", "speed", "avg_speed"]
     all_avgs = sliding_avg_speed(pos, size_s, slide_s, weight="copies", keep_end=True)
     every = interval_join(all_avgs, pos.withColumn("_late", is_late()), size_s, slide_s,

@@ -57,3 +57,14 @@ def next_run_folder(spark: SparkSession, base: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Cuts the lineage of a result that several branches reuse: later stages read
+    the written files instead of recomputing the shuffles, and a lost executor
+    costs no recomputation of what came before.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
