@@ -20,7 +20,7 @@ from roadtime.operators.projection import project_essential, strong_brake_filter
 from roadtime.operators.windows import closed_windows, sliding_avg_speed, window_stamps
 from roadtime.plans import alerts, disorder, lines
 from roadtime.session import scratch_path
-from roadtime.sinks.trace import TraceRun, read_trace_lines, read_trace_run, trace_sink
+from roadtime.sinks.trace import TraceRun, read_trace_lines, read_trace_run
 from roadtime.sources.lines import lines_from_tables, read_report_files, scan_reports, validate_reports
 from roadtime.sources.tables import read_position_reports
 
