@@ -90,3 +90,13 @@ def test_scan_reads_valid_files(spark, scratch):
     got = sorted(tuple(r) for r in scan_reports(spark, f"{scratch}/g").collect())
     assert got == [(0, 1, 1, 1, 0, 0, 0, 0, 0), (2, 2, 1, -1, 0, 0, 0, 0, 0)]
     assert scan_reports(spark, f"{scratch}/g").where(F.col("vid").isNull()).count() == 0
+
+
+def test_on_error_modes(spark):
+    from roadtime.sources.lines import typed_from_lines
+    df = spark.createDataFrame([(1, "0,1,1,1,0,0,0,0,0"), (2, "bad")], "line_id long, line string")
+    assert typed_from_lines(df, "drop").count() == 1
+    flagged = {r.line: (r.is_valid, r.reason) for r in typed_from_lines(df, "flag").collect()}
+    assert flagged == {"0,1,1,1,0,0,0,0,0": (True, None), "bad": (False, "too_few_tokens")}
+    with pytest.raises(Exception, match="malformed report line: bad"):
+        typed_from_lines(df, "fail").collect()

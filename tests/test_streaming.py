@@ -84,3 +84,14 @@ def test_ingest_restart_reads_each_file_once(spark, scratch):
     assert got.where(F.col("is_valid")).count() == 3
     bad = {(r.path, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect()}
     assert bad == {("gw/f0.csv", 2, "bad_token"), ("gw/f1.csv", 2, "blank")}
+
+
+def test_trace_tap_keeps_its_run_across_restarts(spark, scratch):
+    from roadtime.streaming.trace import tap_run_folder
+    base = os.path.join(scratch, "traces")
+    first = tap_run_folder(spark, base, os.path.join(scratch, "ck1"))
+    os.makedirs(first)
+    assert first.endswith("run=0")
+    assert tap_run_folder(spark, base, os.path.join(scratch, "ck1")) == first
+    second = tap_run_folder(spark, base, os.path.join(scratch, "ck2"))
+    assert second.endswith("run=1") and os.path.isdir(first)
