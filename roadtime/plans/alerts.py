@@ -39,17 +39,22 @@ REPORT_TRACE_FIELDS = ("time_s", "type", "vid", "speed", "xway", "lane", "dir",
 
 def joined_reports(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = AVG_SLIDE_S,
                    lower_s: int = JOIN_LOWER_S, upper_s: int = JOIN_UPPER_S,
-                   partitions: int | None = None) -> DataFrame:
-    """Every report joined to its vehicle's window averages (null speeds ignored)."""
+                   partitions: int | None = None, hot_vehicle_rows: int | None = None) -> DataFrame:
+    """Every report joined to its vehicle's window averages (null speeds ignored).
+
+    ``hot_vehicle_rows`` salts the join keys of vehicles with more reports than that.
+    """
     essential = project_essential(reports).where(F.col("speed").isNotNull())
     averages = sliding_avg_speed(essential, size_s, slide_s, keep_end=True)
-    return interval_join(averages, essential, size_s, slide_s, lower_s, upper_s, partitions=partitions)
+    return interval_join(averages, essential, size_s, slide_s, lower_s, upper_s, partitions=partitions,
+                         hot_vehicle_rows=hot_vehicle_rows)
 
 
 def brake_alerts(reports: DataFrame, trace_dir: str | TraceRun | None = None, size_s: int = AVG_SIZE_S,
                  slide_s: int = AVG_SLIDE_S, lower_s: int = JOIN_LOWER_S, upper_s: int = JOIN_UPPER_S,
                  avg_above: float = AVG_ABOVE, speed_below: int = SPEED_BELOW,
-                 partitions: int | None = None, input_order: tuple[str, ...] | None = None) -> DataFrame:
+                 partitions: int | None = None, input_order: tuple[str, ...] | None = None,
+                 hot_vehicle_rows: int | None = None) -> DataFrame:
     """Strong-braking reports: ``time_s, vid, speed, avg_speed``.
 
     Arrival order, partitioning and file layout do not change the rows.  Only windows
@@ -71,7 +76,8 @@ def brake_alerts(reports: DataFrame, trace_dir: str | TraceRun | None = None, si
         closed = closed_windows(averages.drop("end_s"), reports)
         run.tap(closed, "average", "Average", ("window_ts_ms", "vid", "avg_speed"),
                 event_ms=F.col("window_ts_ms"))
-    joined = interval_join(averages, essential, size_s, slide_s, lower_s, upper_s, partitions=partitions)
+    joined = interval_join(averages, essential, size_s, slide_s, lower_s, upper_s, partitions=partitions,
+                           hot_vehicle_rows=hot_vehicle_rows)
     alerts = strong_brake_filter(joined, avg_above, speed_below)
     if run:
         run.tap(alerts, "alert", "Joined", ("time_s", "vid", "speed", "avg_speed"))
@@ -87,14 +93,15 @@ def hardest_brake_batch(reports: DataFrame, join_partitions: int | None = None,
                         trace_dir: str | TraceRun | None = None, size_s: int = AVG_SIZE_S,
                         slide_s: int = AVG_SLIDE_S, lower_s: int = JOIN_LOWER_S,
                         upper_s: int = JOIN_UPPER_S, avg_above: float = AVG_ABOVE,
-                        speed_below: int = SPEED_BELOW, period_s: int = PERIOD_S) -> DataFrame:
+                        speed_below: int = SPEED_BELOW, period_s: int = PERIOD_S,
+                        hot_vehicle_rows: int | None = None) -> DataFrame:
     """Per period, the vehicle that braked hardest: ``window_ts_ms, vid, brake_factor``.
 
     ``join_partitions`` sets the width of the join; it changes no row.  With
     ``trace_dir``, taps ``join`` (every joined row) and ``hardest`` (every winner)
     go to ``trace_dir/run=N``.
     """
-    joined = joined_reports(reports, size_s, slide_s, lower_s, upper_s, join_partitions)
+    joined = joined_reports(reports, size_s, slide_s, lower_s, upper_s, join_partitions, hot_vehicle_rows)
     run = as_run(reports.sparkSession, trace_dir)
     if run:
         run.tap(joined, "join", "Joined", ("time_s", "vid", "speed", "avg_speed"))

@@ -20,3 +20,14 @@ def test_join_matches_range_join(spark, size, slide, lower, upper):
     want = sorted((t, v, s, x.window_ts_ms, x.avg_speed) for (t, v, s) in rows if s is not None for x in a
                   if x.vid == v and x.window_ts_ms + lower * 1000 <= t * 1000 <= x.window_ts_ms + upper * 1000)
     assert got == want
+
+
+def test_salted_hot_vehicle_gives_the_same_rows(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 1200), 1 if rnd.random() < 0.6 else rnd.randint(2, 5), rnd.choice([3, 25, 70]))
+            for _ in range(600)]
+    reps = spark.createDataFrame(rows, "time_s long, vid long, speed int")
+    avgs = sliding_avg_speed(reps, keep_end=True)
+    plain = sorted(tuple(r) for r in interval_join(avgs, reps).collect())
+    salted = sorted(tuple(r) for r in interval_join(avgs, reps, hot_vehicle_rows=100, salt=4).collect())
+    assert plain == salted and len(plain) > 300
