@@ -33,7 +33,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object, for any store."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -46,7 +47,7 @@ def next_run_folder(spark: SparkSession, base: str) -> str:
     Uses the Hadoop file system API, so it works on any store Spark can write to.
     Earlier runs are never touched.
     """
-    fs, hpath = _hadoop_fs(spark, base)
+    fs, hpath = hadoop_fs(spark, base)
     used = set()
     if fs.exists(hpath):
         for status in fs.listStatus(hpath):
@@ -60,7 +61,7 @@ def next_run_folder(spark: SparkSession, base: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 

@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtime.session import _hadoop_fs, next_run_folder
+from roadtime.session import hadoop_fs, next_run_folder
 from roadtime.sinks.trace import trace_lines
 from roadtime.streaming.runner import start_to_files
 
 
 def _read_marker(spark, path: str) -> str | None:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
@@ -33,7 +33,7 @@ def _read_marker(spark, path: str) -> str | None:
 
 
 def _write_marker(spark, path: str, text: str) -> None:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
