@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the braking jobs on ``position_reports``.
+"""Expected-result SQL (DuckDB dialect) for the braking jobs on ``position_reports``.
 
 Each constant is a complete query over a view named ``position_reports``; tests
 run it in DuckDB and compare the rows with the Spark job.  The window arithmetic

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the arrival-order jobs on ``position_reports``.
+"""Expected-result SQL (DuckDB dialect) for the arrival-order jobs on ``position_reports``.
 
 Arrival order is ``(arrival_ts, report_id)`` and identical copies share one
 position, so ``prior_max`` is computed once per distinct position with a single

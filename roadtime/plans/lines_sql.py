@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report-line jobs.
+"""Expected-result SQL (DuckDB dialect) for the report-line jobs.
 
 Views ``report_lines`` and ``line_files``.  The line rule is restated with RE2
 regular expressions and ``TRY_CAST``, independently of the Spark expressions.

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL run in DuckDB over the same tables."""
+"""Every batch job against SQL stating its expected rows, run in DuckDB over the same tables."""
 
 import pytest
 
