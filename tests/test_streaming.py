@@ -95,3 +95,41 @@ def test_trace_tap_keeps_its_run_across_restarts(spark, scratch):
     assert tap_run_folder(spark, base, os.path.join(scratch, "ck1")) == first
     second = tap_run_folder(spark, base, os.path.join(scratch, "ck2"))
     assert second.endswith("run=1") and os.path.isdir(first)
+
+
+def test_stream_arrival_audit_equals_batch_audit(spark, scratch):
+    import random
+
+    from roadtime.plans.disorder import disorder_audit
+    from roadtime.streaming.disorder import read_audit, start_arrival_audit
+
+    rnd = random.Random(3)
+    data = []
+    for i in range(300):
+        t = rnd.randint(0, 600)
+        arrival = 1_700_000_000_000_000 + (t + rnd.choice([0, 0, 2, 45, 200])) * 1_000_000 + i
+        row = (i, arrival, t, rnd.randint(1, 5), rnd.choice([None, 5, 30]))
+        data.append(row)
+        if rnd.random() < 0.05:
+            data.append(row)
+    table = (spark.createDataFrame(data, "report_id long, arrival_us long, time_s long, vid long, speed int")
+             .withColumn("arrival_ts", F.timestamp_micros("arrival_us")).drop("arrival_us"))
+    ordered = sorted(table.collect(), key=lambda r: (r.arrival_ts, r.report_id))
+    watched, out, state, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "state", "ckpt"))
+    cuts = [0, 100, 200, len(ordered)]
+    for k in range(3):
+        path = os.path.join(scratch, f"stage-{k}")
+        spark.createDataFrame([tuple(r) for r in ordered[cuts[k]:cuts[k + 1]]], table.schema) \
+            .coalesce(1).write.parquet(path)
+        name = next(n for n in os.listdir(path) if n.endswith(".parquet"))
+        os.makedirs(watched, exist_ok=True)
+        target = os.path.join(watched, f"{k}.parquet")
+        with open(os.path.join(path, name), "rb") as src, open(target, "wb") as dst:
+            dst.write(src.read())
+        os.utime(target, (1_000_000 + k, 1_000_000 + k))
+        if k != 1:
+            stream = typed_report_stream(spark, watched, table.schema)
+            run_to_end(start_arrival_audit(stream, out, state, ckpt))
+    got = read_audit(spark, out).select("report_id", "lateness_s")
+    want = disorder_audit(table).select("report_id", "lateness_s")
+    assert rows(got) == rows(want) and got.count() > 0
