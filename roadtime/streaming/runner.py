@@ -8,26 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Temporarily set the shuffle width a new streaming query records in its checkpoint.
+def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False):
+    """Temporarily set what a new streaming query records in its checkpoint.
 
-    The width is fixed for the life of a checkpoint, so it is chosen at first start.
+    The shuffle width (``n``) and the state store are fixed for the life of a
+    checkpoint, so they are chosen at first start.  ``rocksdb`` keeps window and
+    join state in RocksDB on local disk instead of the executor heap, which is what
+    large per-vehicle state needs.
     """
-    if not n:
-        yield
-        return
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    settings = {}
+    if n:
+        settings["spark.sql.shuffle.partitions"] = str(n)
+    if rocksdb:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_to_files(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet",
                    available_now: bool = True, partitions: int | None = None,
-                   query_name: str | None = None) -> StreamingQuery:
+                   query_name: str | None = None, rocksdb: bool = True) -> StreamingQuery:
     """Append a stream to a file sink; the sink's log and the checkpoint make it exactly-once.
 
     ``available_now`` processes what is there and stops, so a scheduled job can be
@@ -38,7 +51,7 @@ def start_to_files(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "p
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    with state_partitions(df.sparkSession, partitions):
+    with state_partitions(df.sparkSession, partitions, rocksdb):
         return writer.start()
 
 

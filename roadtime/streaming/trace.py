@@ -53,10 +53,10 @@ def tap_run_folder(spark, base: str, checkpoint: str) -> str:
 
 def start_trace_tap(df: DataFrame, base: str, checkpoint: str, label: str,
                     fields: Sequence[str] | None = None, event_ms: Column | None = None,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Trace every row of a streaming stage to ``base/run=N`` as text lines."""
     spark = df.sparkSession
     run = tap_run_folder(spark, base, checkpoint)
     lines = trace_lines(df, label, fields, event_ms).withColumnRenamed("line", "value")
     return start_to_files(lines, run, f"{checkpoint.rstrip('/')}/stream", fmt="text",
-                          available_now=available_now)
+                          available_now=available_now, partitions=partitions)
