@@ -182,11 +182,16 @@ def validate_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report_lines(spark: SparkSession, data_dir: str, table_path: str | None = None,
                         quarantine_path: str | None = None) -> DataFrame:
-    return lines.ingest_report_lines(report_lines(spark, data_dir), table_path, quarantine_path)
+    """Write valid lines to a typed table and malformed ones to a quarantine; return all lines flagged."""
+    out = scratch_path(spark, "ingest-report-lines") if not (table_path and quarantine_path) else None
+    return lines.ingest_report_lines(report_lines(spark, data_dir), table_path or f"{out}/reports",
+                                     quarantine_path or f"{out}/quarantine")
 
 
 def quarantine_report_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    return lines.quarantine_report_lines(report_lines(spark, data_dir), quarantine_path)
+    """Write malformed lines with path, line number and reason to a quarantine and return them."""
+    return lines.quarantine_report_lines(report_lines(spark, data_dir),
+                                         quarantine_path or scratch_path(spark, "quarantine"))
 
 
 def disorder_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
