@@ -124,6 +124,11 @@ def hardest_brake_traces(spark: SparkSession, data_dir: str, trace_dir: str | No
     return read_trace_run(spark, run.path)
 
 
+def alerts_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strong-braking alerts per expressway, direction, segment and five-minute period."""
+    return alerts.alerts_per_segment(position_reports(spark, data_dir))
+
+
 # --- arrival order -----------------------------------------------------------------------
 
 def disorder_audit(spark: SparkSession, data_dir: str) -> DataFrame:

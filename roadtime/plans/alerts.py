@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtime.functions.time import period_end, stamp_ms
 from roadtime.operators.argmax import hardest_brake, with_brake_factor
 from roadtime.operators.join import interval_join
 from roadtime.operators.projection import project_essential, strong_brake_filter
@@ -110,3 +111,22 @@ def hardest_brake_batch(reports: DataFrame, join_partitions: int | None = None,
         run.tap(winners, "hardest", "Brake", ("window_ts_ms", "vid", "brake_factor"),
                 event_ms=F.col("window_ts_ms"))
     return winners
+
+
+def alerts_per_segment(reports: DataFrame, period_s: int = PERIOD_S, size_s: int = AVG_SIZE_S,
+                       slide_s: int = AVG_SLIDE_S, avg_above: float = AVG_ABOVE,
+                       speed_below: int = SPEED_BELOW) -> DataFrame:
+    """Strong-braking alerts per road stretch and period, to find dangerous segments.
+
+    One row per (period, expressway, direction, segment) with an alert:
+    ``window_ts_ms, xway, dir, seg, alerts`` (repeats counted), ``vehicles`` (distinct)
+    and ``max_brake_factor``.  The road position is the braking report's own.
+    """
+    essential = project_essential(reports, keep=("xway", "dir", "seg")).where(F.col("speed").isNotNull())
+    averages = sliding_avg_speed(essential, size_s, slide_s, keep_end=True)
+    joined = interval_join(averages, essential, size_s, slide_s, report_cols=("xway", "dir", "seg"))
+    alerts = with_brake_factor(strong_brake_filter(joined, avg_above, speed_below))
+    period = stamp_ms(period_end(F.col("time_s"), period_s)).alias("window_ts_ms")
+    return alerts.groupBy(period, "xway", "dir", "seg").agg(
+        F.count(F.lit(1)).alias("alerts"), F.countDistinct("vid").alias("vehicles"),
+        F.max("brake_factor").alias("max_brake_factor"))

@@ -113,3 +113,23 @@ FROM hardest
 # With ordered replay and a flush, nothing is late: streams equal their batch forms.
 ASCENDING_WATERMARK_SQL = _with(
     "SELECT * FROM averages WHERE (window_ts_ms + 1) / 1000 < (SELECT max(time_s) FROM position_reports)")
+
+ALERTS_PER_SEGMENT_SQL = """
+WITH rep AS (SELECT time_s, vid, speed, xway, dir, seg FROM position_reports WHERE speed IS NOT NULL),
+members AS (
+  SELECT rep.*, time_s - (((time_s % 60) + 60) % 60) + 150 - 60 * k AS end_s FROM rep, range(3) g(k)
+),
+averages AS (
+  SELECT end_s * 1000 - 1 AS window_ts_ms, vid, (sum(speed)::FLOAT / count(*)::FLOAT)::FLOAT AS avg_speed
+  FROM members WHERE end_s - 150 <= time_s AND time_s < end_s GROUP BY end_s, vid
+),
+alerts AS (
+  SELECT r.*, a.avg_speed, (a.avg_speed / (r.speed::FLOAT + 0.001::FLOAT))::FLOAT AS f
+  FROM averages a JOIN rep r
+    ON a.vid = r.vid AND r.time_s * 1000 BETWEEN a.window_ts_ms AND a.window_ts_ms + 60000
+  WHERE a.avg_speed > 20 AND r.speed < 10
+)
+SELECT ((floor(time_s / 300) + 1) * 300000 - 1)::BIGINT AS window_ts_ms, xway, dir, seg,
+       count(*) AS alerts, count(DISTINCT vid) AS vehicles, max(f) AS max_brake_factor
+FROM alerts GROUP BY ALL
+"""

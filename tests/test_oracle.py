@@ -37,6 +37,7 @@ CASES = {
     "bounded_delay_brake_alerts": (jobs.bounded_delay_brake_alerts, D.BOUNDED_DELAY_BRAKE_ALERTS_SQL),
     "strict_hardest_brake": (jobs.strict_hardest_brake, D.STRICT_HARDEST_BRAKE_SQL),
     "lost_brake_alerts": (jobs.lost_brake_alerts, D.LOST_BRAKE_ALERTS_SQL),
+    "alerts_per_segment": (jobs.alerts_per_segment, A.ALERTS_PER_SEGMENT_SQL),
     "lateness_quantiles_exact": (jobs.lateness_quantiles_exact, D.LATENESS_QUANTILES_EXACT_SQL),
     "validate_reports": (jobs.validate_reports_job, L.VALIDATE_REPORTS_SQL),
     "ingest_report_lines": (jobs.ingest_report_lines, L.INGEST_REPORT_LINES_SQL),
