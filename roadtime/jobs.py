@@ -21,7 +21,7 @@ from roadtime.operators.windows import closed_windows, sliding_avg_speed, window
 from roadtime.plans import alerts, disorder, lines
 from roadtime.session import scratch_path
 from roadtime.sinks.trace import TraceRun, read_trace_lines, read_trace_run
-from roadtime.sources.lines import lines_from_tables, read_report_files, scan_reports, validate_reports
+from roadtime.sources.lines import lines_from_tables, read_report_text, scan_reports, validate_reports
 from roadtime.sources.tables import read_position_reports
 
 
@@ -207,14 +207,14 @@ def disorder_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def brake_alerts_from_files(spark: SparkSession, paths: str | list[str], quarantine_path: str | None = None,
                             trace_dir: str | None = None, output_path: str | None = None) -> DataFrame:
     """Alerts straight from report text files (folders and globs accepted)."""
-    return lines.brake_alerts_from_lines(read_report_files(spark, paths), quarantine_path, trace_dir, output_path)
+    return lines.brake_alerts_from_lines(read_report_text(spark, paths), quarantine_path, trace_dir, output_path)
 
 
 def hardest_brake_from_files(spark: SparkSession, paths: str | list[str], join_partitions: int | None = None,
                              quarantine_path: str | None = None, trace_dir: str | None = None,
                              output_path: str | None = None) -> DataFrame:
     """Hardest brake per period straight from report text files."""
-    return lines.hardest_brake_from_lines(read_report_files(spark, paths), join_partitions, quarantine_path,
+    return lines.hardest_brake_from_lines(read_report_text(spark, paths), join_partitions, quarantine_path,
                                           trace_dir, output_path)
 
 

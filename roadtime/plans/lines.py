@@ -19,7 +19,7 @@ from roadtime.operators.projection import strong_brake_filter
 from roadtime.schema import REPORT_FIELDS
 from roadtime.sinks.tables import write_table
 from roadtime.sinks.trace import TraceRun, as_run
-from roadtime.sources.lines import parse_lines, quarantine, valid_reports
+from roadtime.sources.lines import number_lines, parse_lines, quarantine, valid_reports
 
 DELIVERY_ORDER = ("modified_ts", "file_id", "line_no")
 
@@ -49,24 +49,39 @@ def quarantine_report_lines(lines: DataFrame, quarantine_path: str | None = None
     return bad.select("line_id", "path", "line_no", "line", "reason")
 
 
+# Delivery order of lines read straight from files (see ``read_report_text``).
+FILE_ORDER = ("modified_ts", "path", "_start", "_rid")
+
+
 def _reports_from_lines(lines: DataFrame, quarantine_path: str | None) -> DataFrame:
     parsed = parse_lines(lines)
     if quarantine_path:
-        write_table(quarantine(parsed), quarantine_path)
-    keep = tuple(c for c in DELIVERY_ORDER + ("path",) if c in parsed.columns)
-    return valid_reports(parsed, keep=keep)
+        bad = parsed.where(~F.col("is_valid"))
+        if "_rid" in parsed.columns and "line_no" not in parsed.columns:
+            # Lines straight from files: number only the malformed ones.
+            bad = number_lines(bad, lines)
+        write_table(quarantine(bad), quarantine_path)
+    keep = tuple(c for c in DELIVERY_ORDER + FILE_ORDER if c in parsed.columns)
+    return valid_reports(parsed, keep=tuple(dict.fromkeys(keep)))
+
+
+def _delivery_order(reports: DataFrame) -> tuple[str, ...]:
+    if "_rid" in reports.columns:
+        return FILE_ORDER
+    return tuple(c for c in DELIVERY_ORDER if c in reports.columns) or ("path", "line_no")
 
 
 def brake_alerts_from_lines(lines: DataFrame, quarantine_path: str | None = None,
                             trace_dir: str | TraceRun | None = None, output_path: str | None = None,
                             **params) -> DataFrame:
-    """Strong-braking alerts from delivered lines (``path, line_no, line``).
+    """Strong-braking alerts from delivered lines.
 
-    Malformed lines go to ``quarantine_path``; the alerts to ``output_path``.
+    ``lines`` is either a table of delivered lines (``path, line_no, line`` and
+    optionally ``modified_ts, file_id``) or ``read_report_text`` output.  Malformed
+    lines go to ``quarantine_path``; the alerts to ``output_path``.
     """
     reports = _reports_from_lines(lines, quarantine_path)
-    order = tuple(c for c in DELIVERY_ORDER if c in reports.columns) or ("path", "line_no")
-    alerts = brake_alerts(reports, trace_dir=trace_dir, input_order=order, **params)
+    alerts = brake_alerts(reports, trace_dir=trace_dir, input_order=_delivery_order(reports), **params)
     if output_path:
         write_table(alerts, output_path)
     return alerts

@@ -2,9 +2,11 @@
 
 from roadtime.sources.lines import (
     lines_from_tables,
+    number_lines,
     parse_lines,
     quarantine,
     read_report_files,
+    read_report_text,
     scan_report_lines,
     scan_reports,
     valid_reports,
@@ -14,10 +16,12 @@ from roadtime.sources.tables import read_position_reports, typed_reports
 
 __all__ = [
     "lines_from_tables",
+    "number_lines",
     "parse_lines",
     "quarantine",
     "read_position_reports",
     "read_report_files",
+    "read_report_text",
     "scan_report_lines",
     "scan_reports",
     "typed_reports",

@@ -100,3 +100,18 @@ def test_on_error_modes(spark):
     assert flagged == {"0,1,1,1,0,0,0,0,0": (True, None), "bad": (False, "too_few_tokens")}
     with pytest.raises(Exception, match="malformed report line: bad"):
         typed_from_lines(df, "fail").collect()
+
+
+def test_numbering_only_some_lines_matches_full_numbering(spark, scratch):
+    from roadtime.sources.lines import number_lines, read_report_text
+    lines = [f"0,{i},1,50,0,0,0,0,0" if i % 97 else f"bad line {i}" for i in range(6000)]
+    _write(scratch, "h/big.csv", ("\n".join(lines) + "\n").encode())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        text = read_report_text(spark, scratch)
+        bad = number_lines(text.where(F.col("line").startswith("bad")), text)
+        got = sorted((r.line_no, r.line) for r in bad.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, s) for i, s in enumerate(lines) if s.startswith("bad")]
