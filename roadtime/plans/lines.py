@@ -8,7 +8,7 @@ Delivery order is ``modified_ts`` of the file, then ``file_id``, then ``line_no`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtime.operators.argmax import hardest_brake
@@ -106,12 +106,14 @@ def hardest_brake_from_lines(lines: DataFrame, join_partitions: int | None = Non
 
 
 def file_ranks(line_files: DataFrame) -> DataFrame:
-    """``file_id, file_rank``: position of each file in delivery order.
+    """``file_id, file_rank``: a number that increases along delivery order of files.
 
-    One row per file: the window runs over the file catalog, not over lines.
+    A distributed sort of the file catalog followed by a monotonically increasing
+    id: the ids are not consecutive, but they never decrease along the order, which
+    is all the arrival-order buckets need.  No single task sees the whole catalog.
     """
-    w = Window.orderBy("modified_ts", "file_id")
-    return line_files.select("file_id", F.row_number().over(w).alias("file_rank"))
+    ordered = line_files.select("file_id", "modified_ts").orderBy("modified_ts", "file_id")
+    return ordered.select("file_id", F.monotonically_increasing_id().alias("file_rank"))
 
 
 def disorder_audit_lines(lines: DataFrame, line_files: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -125,6 +127,8 @@ def disorder_audit_lines(lines: DataFrame, line_files: DataFrame, buckets: int |
     valid = parsed.where(F.col("is_valid")).select("line_id", "file_id", "line_no", "time_s", "vid")
     files = line_files.select("file_id", "path", "modified_ts")
     valid = join_small(valid, join_small(files, file_ranks(line_files), "file_id"), "file_id")
+    # Never decreases along delivery order; rounding of the double only merges
+    # neighbouring lines into the same bucket.
     key = (F.col("file_rank").cast("double") * F.lit(2.0 ** 31) + F.col("line_no").cast("double"))
     pos = arrival_positions(valid, carry=("line_id", "path", "file_rank", "time_s", "vid"),
                             order=DELIVERY_ORDER, fold_copies=False, key=key, buckets=buckets)
