@@ -29,7 +29,8 @@ from roadtime.schema import ARRIVAL_ORDER
 
 
 def default_buckets(df: DataFrame) -> int:
-    return max(1, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Two ranges per shuffle partition: the session's width is sized to the data."""
+    return max(8, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _numeric_key(df: DataFrame, col: str) -> Column:
@@ -47,6 +48,7 @@ def range_splits(df: DataFrame, key: Column, buckets: int) -> list[float]:
     if buckets <= 1:
         return [-float("inf"), float("inf")]
     probs = [i / buckets for i in range(1, buckets)]
+    # A rank error of a quarter bucket keeps ranges within about 1.5x of each other.
     rel_err = max(1e-6, 1.0 / (4 * buckets))
     bounds = df.select(key.alias("_bkey")).stat.approxQuantile("_bkey", probs, rel_err)
     inner = sorted({b for b in bounds if b is not None})
