@@ -37,3 +37,15 @@ def test_arrival_window_is_partitioned(spark, data_root):
     # one-row-per-bucket carry table is ordered without a partition.
     assert "windowspecdefinition(bucket" in text
     assert "ReadSchema: struct<report_id:bigint,arrival_ts:timestamp,time_s:bigint,vid:bigint,speed:int>" in text
+
+
+def test_flagship_shuffles_each_input_once(spark, data_root):
+    """Without broadcast: reports, averages and the per-period winners shuffle once each."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.hardest_brake_batch(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in text
+    assert text.count("Exchange hashpartitioning") == 3
