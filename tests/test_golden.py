@@ -81,3 +81,14 @@ def test_hardest_brake_ignores_repeats(spark):
     reps = reports(spark, EDGE_CASES)
     alerts = brake_alerts(reps)
     assert rows(hardest_brake(alerts)) == rows(hardest_brake(alerts.unionAll(alerts)))
+
+
+def test_alerts_ignore_row_order_and_partitioning(spark):
+    import random
+    rnd = random.Random(11)
+    data = [(rnd.randint(0, 1500), rnd.randint(1, 6), rnd.choice([0, 4, 9, 25, 40, 80, -1])) for _ in range(500)]
+    base = rows(brake_alerts(reports(spark, data)))
+    shuffled = data[:]
+    rnd.shuffle(shuffled)
+    assert rows(brake_alerts(reports(spark, shuffled).repartition(7))) == base
+    assert rows(brake_alerts(reports(spark, data).coalesce(1), partitions=5)) == base
