@@ -15,12 +15,17 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False):
     """Temporarily set what a new streaming query records in its checkpoint.
 
-    The shuffle width (``n``) and the state store are fixed for the life of a
-    checkpoint, so they are chosen at first start.  ``rocksdb`` keeps window and
+    The shuffle width (``n``), the state store and the watermark policy are fixed
+    for the life of a checkpoint, so they are chosen at first start.  ``rocksdb`` keeps window and
     join state in RocksDB on local disk instead of the executor heap, which is what
     large per-vehicle state needs.
     """
-    settings = {}
+    # Every branch of the braking chain reads one source under one watermark
+    # definition, and Catalyst may push a filter (``speed < 10``) below the watermark
+    # on the report branch.  "max" guarantees that such a filtered branch can never
+    # hold the shared watermark back to its newest row: the watermark follows the
+    # newest report of all, which is the watermark the chain means.
+    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
     if n:
         settings["spark.sql.shuffle.partitions"] = str(n)
     if rocksdb:

@@ -18,23 +18,23 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _files(spark, table, folder, chunks):
+def _files(spark, table, folder, chunks, flush=True):
     """Write ordered slices of ``table`` as Parquet files with rising modification times."""
     ordered = sorted(table.collect(), key=lambda r: (r.time_s, r.report_id))
     step = max(1, len(ordered) // chunks)
     slices = [ordered[i:i + step] for i in range(0, len(ordered), step)]
     top = max(r.time_s for r in ordered)
-    flush = [(-1, 0, top + 1000, -1, 0, 0, 0, 0, 0, 0)]
+    flush = [(-1, 0, top + 1000, -1, 0, 0, 0, 0, 0, 0)] if flush else None
     paths = []
-    for i, part in enumerate(slices + [flush]):
+    for i, part in enumerate(slices + ([flush] if flush is not None else [])):
         path = os.path.join(folder, f"stage-{i:03d}")
         spark.createDataFrame([tuple(r) for r in part], table.schema).coalesce(1).write.parquet(path)
         paths.append(path)
     return paths
 
 
-def _run_two_rounds(spark, scratch, table, build):
-    staged = _files(spark, table, os.path.join(scratch, "stage"), 3)
+def _run_two_rounds(spark, scratch, table, build, flush=True):
+    staged = _files(spark, table, os.path.join(scratch, "stage"), 3, flush)
     watched, sink, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
     os.makedirs(watched)
     n = 0
@@ -133,3 +133,11 @@ def test_stream_arrival_audit_equals_batch_audit(spark, scratch):
     got = read_audit(spark, out).select("report_id", "lateness_s")
     want = disorder_audit(table).select("report_id", "lateness_s")
     assert rows(got) == rows(want) and got.count() > 0
+
+
+def test_watermark_follows_all_reports_not_only_slow_ones(spark, scratch):
+    """Fast reports after the last slow one still close the braking period."""
+    fast = [(t, 9, 50) for t in range(0, 1500, 30)]
+    table = reports(spark, TWO_VEHICLES + fast)
+    got = _run_two_rounds(spark, scratch, table, sj.hardest_brake_stream, flush=False)
+    assert (299999, 0, np.float32(3.7995248)) in rows(got)
