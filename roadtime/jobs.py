@@ -185,12 +185,14 @@ def validate_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_reports(spark.read.parquet(f"{data_dir}/report_lines.parquet"))
 
 
-def ingest_report_lines(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                        quarantine_path: str | None = None) -> DataFrame:
-    """Write valid lines to a typed table and malformed ones to a quarantine; return all lines flagged."""
-    out = scratch_path(spark, "ingest-report-lines") if not (table_path and quarantine_path) else None
-    return lines.ingest_report_lines(report_lines(spark, data_dir), table_path or f"{out}/reports",
-                                     quarantine_path or f"{out}/quarantine")
+def ingest_report_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Type every delivered line in one pass: a typed table and a quarantine, both written.
+
+    ``output_path/status=valid`` holds the typed reports, ``output_path/status=quarantine``
+    the malformed lines with path, line number and reason.
+    """
+    return lines.ingest_in_one_pass(report_lines(spark, data_dir),
+                                    output_path or scratch_path(spark, "ingest-report-lines"))
 
 
 def quarantine_report_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from roadtime.operators.argmax import hardest_brake
 from roadtime.operators.arrival import arrival_positions, lateness
+from roadtime.operators.projection import strong_brake_filter
 from roadtime.operators.sizing import join_small
 from roadtime.plans.alerts import brake_alerts, joined_reports
-from roadtime.operators.projection import strong_brake_filter
 from roadtime.schema import REPORT_FIELDS
 from roadtime.sinks.tables import write_table
 from roadtime.sinks.trace import TraceRun, as_run
@@ -30,7 +30,8 @@ def ingest_report_lines(lines: DataFrame, table_path: str | None = None,
 
     With ``table_path`` the valid reports are written as a typed table; with
     ``quarantine_path`` the malformed lines are written with path, line number and
-    reason.
+    reason.  Each output is its own scan of the lines; ``ingest_in_one_pass`` writes
+    both from one.
     """
     parsed = parse_lines(lines)
     if table_path:
@@ -41,6 +42,23 @@ def ingest_report_lines(lines: DataFrame, table_path: str | None = None,
     return parsed.select("line_id", "line", "is_valid", *REPORT_FIELDS)
 
 
+def ingest_in_one_pass(lines: DataFrame, output_path: str) -> DataFrame:
+    """Read the lines once and write the typed table and the quarantine together.
+
+    One Parquet dataset partitioned by ``status``: ``output_path/status=valid`` is
+    the typed report table, ``output_path/status=quarantine`` holds the malformed
+    lines with their reason.  Returns the written lines (``line_id, line, is_valid``
+    and the nine fields), read back rather than recomputed.
+    """
+    parsed = parse_lines(lines)
+    status = F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status")
+    where = [c for c in ("line_id", "path", "line_no") if c in parsed.columns]
+    parsed.select(*where, "line", "reason", *REPORT_FIELDS, status).write.partitionBy("status").parquet(output_path)
+    written = lines.sparkSession.read.parquet(output_path)
+    return written.select(*[c for c in ("line_id",) if c in where], "line",
+                          (F.col("status") == "valid").alias("is_valid"), *REPORT_FIELDS)
+
+
 def quarantine_report_lines(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Malformed lines: ``line_id, path, line_no, line, reason``."""
     bad = quarantine(parse_lines(lines))
