@@ -9,7 +9,8 @@ A plain ``Window.orderBy(order)`` would move every row into one task.  Instead:
 1. identical copies of a record are folded into one row with a ``copies`` count
    (map-side partial aggregation, so a hot group of copies never moves whole);
 2. arrival order is cut into ranges by approximate quantiles of a numeric key
-   that never decreases along the order, one range per bucket;
+   that never decreases along the order (arrival time with the report id breaking
+   ties, so even one instant shared by many reports splits), one range per bucket;
 3. a window partitioned by bucket gives the running maximum inside each range;
 4. the per-bucket maxima form a table with one row per bucket (a bounded, known
    size); its prefix maximum is broadcast back as each bucket's carry-in;
@@ -40,6 +41,29 @@ def _numeric_key(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
+def composite_key(rows: DataFrame, order: Sequence[str]) -> Column:
+    """A double that never decreases along ``order`` = (timestamp or integer, integer).
+
+    The first column (microseconds for a timestamp) is shifted to start at 0 and
+    scaled by a power of two that keeps it exact in a double; the second column,
+    rescaled into the gap between two consecutive first values, breaks ties.  So a
+    single arrival instant shared by very many reports is still cut into several
+    ranges.  One small aggregate (minimum and maximum of both columns) sizes it.
+    """
+    first = F.col(order[0])
+    if isinstance(rows.schema[order[0]].dataType, (T.TimestampType, T.TimestampNTZType)):
+        first = F.unix_micros(first.cast("timestamp"))
+    second = F.col(order[1])
+    lo1, hi1, lo2, hi2 = rows.agg(F.min(first), F.max(first), F.min(second), F.max(second)).first()
+    if lo1 is None:
+        return F.lit(0.0)
+    span_bits = max(1, int(hi1 - lo1).bit_length())
+    scale = 2.0 ** max(0, 53 - span_bits)
+    width = float(hi2 - lo2 + 1) if lo2 is not None else 1.0
+    tie = ((second - F.lit(lo2 if lo2 is not None else 0)).cast("double") / F.lit(width)) * F.lit(scale)
+    return (first - F.lit(lo1)).cast("double") * F.lit(scale) + F.coalesce(tie, F.lit(0.0))
+
+
 def range_splits(df: DataFrame, key: Column, buckets: int) -> list[float]:
     """Boundaries cutting ``key`` into roughly equal ranges (approximate quantiles).
 
@@ -110,7 +134,11 @@ def arrival_positions(rows: DataFrame, carry: Sequence[str] = ("time_s", "vid",
     else:
         pos = rows.select(*cols, F.lit(1).cast("long").alias("copies"))
     if key is None:
-        key = _numeric_key(rows, order[0])
+        integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+        if len(order) >= 2 and isinstance(rows.schema[order[1]].dataType, integral):
+            key = composite_key(rows, order)
+        else:
+            key = _numeric_key(rows, order[0])
     return with_prior_max(pos, order, time_col, key, buckets, rows=rows)
 
 

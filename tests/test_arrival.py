@@ -70,3 +70,16 @@ def test_expand_copies_splits_hot_groups(spark):
     df = spark.createDataFrame([("hot", 10_000), ("a", 1), ("b", 3), ("c", 7)], "k string, copies long")
     got = expand_copies(df, chunk=64).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in got} == {"hot": 10_000, "a": 1, "b": 3, "c": 7}
+
+
+def test_one_hot_arrival_instant_is_split(spark):
+    """A third of the reports share one arrival instant; ranges still split them."""
+    from roadtime.operators.arrival import composite_key, range_splits, with_bucket
+    rows = [(i, 1_700_000_000_000_000 if i % 3 == 0 else 1_700_000_000_000_000 + i * 1000,
+             i % 500, 1, 30) for i in range(3000)]
+    df = _df(spark, rows)
+    key = composite_key(df, ("arrival_ts", "report_id"))
+    buckets = with_bucket(df, key, range_splits(df, key, 8)).groupBy("bucket").count().collect()
+    assert max(r["count"] for r in buckets) < 1000
+    got = {r.report_id: r.prior_max for r in arrival_positions(df, buckets=8).collect()}
+    assert got == _brute_prior(rows)
