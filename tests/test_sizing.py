@@ -1,0 +1,15 @@
+"""Catalog joins give the same rows whether the small side is broadcast or shuffled."""
+
+from pyspark.sql import functions as F
+
+from roadtime.operators.sizing import join_small
+
+
+def test_join_small_same_rows_both_ways(spark):
+    big = spark.range(5000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"))
+    small = spark.range(97).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
+    broadcast = join_small(big, small, "k", max_rows=1000)
+    shuffled = join_small(big, small, "k", max_rows=10)
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    assert broadcast.count() == 5000
