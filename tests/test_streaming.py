@@ -141,3 +141,17 @@ def test_watermark_follows_all_reports_not_only_slow_ones(spark, scratch):
     table = reports(spark, TWO_VEHICLES + fast)
     got = _run_two_rounds(spark, scratch, table, sj.hardest_brake_stream, flush=False)
     assert (299999, 0, np.float32(3.7995248)) in rows(got)
+
+
+def test_stream_audit_of_ordered_feed_is_empty(spark, scratch):
+    from roadtime.streaming.disorder import read_audit, start_arrival_audit
+
+    data = [(i, 1_700_000_000_000_000 + t * 1_000_000, t, 1 + i % 4, 30) for i, t in enumerate(range(0, 900, 3))]
+    table = (spark.createDataFrame(data, "report_id long, arrival_us long, time_s long, vid long, speed int")
+             .withColumn("arrival_ts", F.timestamp_micros("arrival_us")).drop("arrival_us"))
+    watched = os.path.join(scratch, "in")
+    table.coalesce(1).write.parquet(watched)
+    stream = typed_report_stream(spark, watched, table.schema)
+    out = os.path.join(scratch, "out")
+    run_to_end(start_arrival_audit(stream, out, os.path.join(scratch, "state"), os.path.join(scratch, "ck")))
+    assert read_audit(spark, out).count() == 0
