@@ -1,7 +1,8 @@
 """Continuous ingestion of report files into a typed table and a quarantine.
 
-Each micro-batch is split once (it is cached for the two writes) into valid typed
-reports and malformed lines with their reason.  Both go to a folder named after
+Files are read line by line and stay splittable.  Each micro-batch is numbered
+(a count per file split gives each split its offset), cached for the two writes,
+and split into valid typed reports and malformed lines with their reason.  Both go to a folder named after
 the batch id, overwritten as a whole, so a batch retried after a failure replaces
 its own output instead of adding to it; with the checkpoint that makes the
 output exactly-once across restarts.  Files already read are never read again.
@@ -14,41 +15,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtime.schema import REPORT_FIELDS
-from roadtime.sources.lines import parse_lines
+from roadtime.sources.lines import number_lines, parse_lines
 from roadtime.streaming.runner import state_partitions
-from roadtime.streaming.source import line_stream, relative_paths
+from roadtime.streaming.source import relative_paths, text_stream
 
 
-def flagged_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                        line_ids: DataFrame | None = None) -> DataFrame:
-    """Every line of the followed files with ``is_valid``, ``reason`` and typed fields.
+def flag_lines(text: DataFrame, folder: str, line_ids: DataFrame | None = None) -> DataFrame:
+    """Number, locate and check the lines of one micro-batch of ``text_stream`` output.
 
     ``line_ids`` (``path, line_no, line_id`` with paths relative to ``folder``) is a
-    catalog of line identities, attached by a stream-static join.
+    catalog of line identities to attach.
     """
-    lines = relative_paths(line_stream(spark, folder, max_files_per_trigger), folder)
+    lines = relative_paths(number_lines(text, text), folder)
     if line_ids is not None:
         lines = lines.join(line_ids.select("path", "line_no", "line_id"), ["path", "line_no"], "left")
-    return parse_lines(lines)
+    return parse_lines(lines.drop("_start", "_rid", "modified_ts"))
 
 
 def start_ingest(spark: SparkSession, folder: str, table_path: str, quarantine_path: str,
                  checkpoint: str, max_files_per_trigger: int = 1, line_ids: DataFrame | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    flagged = flagged_line_stream(spark, folder, max_files_per_trigger, line_ids)
-    keep = [c for c in ("line_id", "path", "line_no") if c in flagged.columns]
+    """Follow ``folder`` and append typed reports and quarantined lines per micro-batch."""
+    stream = text_stream(spark, folder, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        text = batch.withColumn("_rid", F.monotonically_increasing_id()).persist()
         try:
-            (batch.where(F.col("is_valid")).select(*keep, "line", *REPORT_FIELDS)
+            flagged = flag_lines(text, folder, line_ids)
+            keep = [c for c in ("line_id", "path", "line_no") if c in flagged.columns]
+            (flagged.where(F.col("is_valid")).select(*keep, "line", *REPORT_FIELDS)
              .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
-            (batch.where(~F.col("is_valid")).select(*keep, "line", "reason")
+            (flagged.where(~F.col("is_valid")).select(*keep, "line", "reason")
              .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
         finally:
-            batch.unpersist()
+            text.unpersist()
 
-    writer = flagged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with state_partitions(spark, None):
         return writer.start()

@@ -16,28 +16,25 @@ def typed_report_stream(spark: SparkSession, path: str, schema: T.StructType,
             .format(fmt).load(path))
 
 
-def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Follow a folder of report text files: ``path, line_no, line`` per line.
+def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Follow a folder of report text files line by line, files kept splittable.
 
-    Each file arrives whole (``wholetext``), so line numbers come from the position
-    in the file; lines split on ``\\n`` only and a final newline ends the last line.
-    A delivered file is one row while it is split, which bounds the file size, not
-    the feed size.
+    Columns: ``path``, ``modified_ts`` (file modification time), ``_start`` (start of
+    the file split) and ``line``.  Lines split on ``\n`` only.  Line numbers are
+    attached per micro-batch where they are needed (see ``roadtime.streaming.ingest``).
     """
-    files = (spark.readStream.option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", max_files_per_trigger)
-             .text(path, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("path")))
-    parts = F.split(F.col("value"), "\n", -1)
-    body = (F.when(F.col("value") == "", F.array().cast("array<string>"))
-            .when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
-            .otherwise(parts))
-    exploded = files.select("path", F.posexplode(body).alias("pos", "line"))
-    return exploded.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return (spark.readStream.option("recursiveFileLookup", True)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .text(path, lineSep="\n")
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_modification_time").alias("modified_ts"),
+                    F.col("_metadata.file_block_start").alias("_start"),
+                    F.col("value").alias("line")))
 
 
 def report_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Typed reports of the valid lines of a followed folder; malformed lines give no row."""
-    return valid_reports(parse_lines(line_stream(spark, path, max_files_per_trigger)))
+    return valid_reports(parse_lines(text_stream(spark, path, max_files_per_trigger)))
 
 
 def relative_paths(df: DataFrame, folder: str, col: str = "path") -> DataFrame:

@@ -155,3 +155,21 @@ def test_stream_audit_of_ordered_feed_is_empty(spark, scratch):
     out = os.path.join(scratch, "out")
     run_to_end(start_arrival_audit(stream, out, os.path.join(scratch, "state"), os.path.join(scratch, "ck")))
     assert read_audit(spark, out).count() == 0
+
+
+def test_ingest_numbers_lines_across_file_splits(spark, scratch):
+    watched = os.path.join(scratch, "feed")
+    os.makedirs(watched)
+    lines = [f"0,{i},1,50,0,0,0,0,0" if i % 211 else f"junk {i}" for i in range(8000)]
+    with open(os.path.join(watched, "big.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        table, quarantine, ckpt = (os.path.join(scratch, d) for d in ("table", "quarantine", "ckpt"))
+        run_to_end(ingest.start_ingest(spark, watched, table, quarantine, ckpt))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = sorted((r.line_no, r.line) for r in spark.read.parquet(quarantine).collect())
+    assert got == [(i + 1, s) for i, s in enumerate(lines) if s.startswith("junk")]
+    assert spark.read.parquet(table).count() == sum(1 for s in lines if not s.startswith("junk"))
