@@ -45,10 +45,8 @@ def closed_windows(averages: DataFrame, reports: DataFrame) -> DataFrame:
     """Averages whose window a single end-of-input watermark closes.
 
     The watermark is the largest report time plus one millisecond, so a window is
-    closed when it ends at or before that time.  The maximum is one row, joined by
-    broadcast.
+    closed when it ends at or before that time.  The maximum is a scalar subquery:
+    Spark computes it once and compares each average with it, without a join.
     """
-    top = reports.agg(F.max("time_s").alias("_max_s"))
-    return (averages.crossJoin(F.broadcast(top))
-            .where(F.col("window_ts_ms") <= F.col("_max_s") * F.lit(1000) + F.lit(1))
-            .drop("_max_s"))
+    top = reports.agg(F.max("time_s")).scalar()
+    return averages.where(F.col("window_ts_ms") <= top * F.lit(1000) + F.lit(1))

@@ -13,7 +13,7 @@ replaces what it wrote; with the checkpoint the output is exactly-once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,18 +24,18 @@ from roadtime.schema import ARRIVAL_ORDER, AVG_SIZE_S, AVG_SLIDE_S
 from roadtime.session import path_exists
 
 
-def _carry_in(spark, state_path: str, batch_id: int) -> DataFrame:
+def _carry_in(spark, state_path: str, batch_id: int) -> Column:
+    """Highest event time of all earlier batches, as a scalar subquery (null if none)."""
     if not path_exists(spark, state_path):
-        return spark.range(1).select(F.lit(None).cast("long").alias("_carry"))
+        return F.lit(None).cast("long")
     prev = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-    return prev.agg(F.max("max_time_s").alias("_carry"))
+    return prev.agg(F.max("max_time_s")).scalar()
 
 
-def late_rows(batch: DataFrame, carry: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+def late_rows(batch: DataFrame, carry: Column, size_s: int, slide_s: int) -> DataFrame:
     """Late reports of one batch given the carry-in maximum of earlier batches."""
     pos = arrival_positions(batch, carry=("time_s", "vid", "speed"), order=ARRIVAL_ORDER)
-    # ``carry`` is one row: safe to broadcast.
-    pos = pos.crossJoin(F.broadcast(carry)).withColumn("prior_max", F.greatest("prior_max", "_carry"))
+    pos = pos.withColumn("prior_max", F.greatest("prior_max", carry))
     late = pos.where(F.col("time_s") < F.col("prior_max"))
     ends = sliding_window_ends(F.col("time_s"), size_s, slide_s)
     closed = F.size(F.filter(ends, lambda e: e <= F.col("prior_max")))
