@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadtime.functions.time import end_from_stamp
 from roadtime.schema import AVG_SIZE_S, AVG_SLIDE_S, JOIN_LOWER_S, JOIN_UPPER_S
+from roadtime.session import materialize
 
 
 def candidate_ends(time_s: Column, size_s: int, slide_s: int, lower_s: int, upper_s: int) -> Column:
@@ -86,7 +87,10 @@ MAX_HOT_VEHICLES = 10_000
 def _salt_hot_vehicles(rep: DataFrame, avg: DataFrame, hot_rows: int, salt: int):
     counts = rep.groupBy("vid").count().where(F.col("count") > hot_rows).select(
         F.col("vid").alias("_hvid"), F.lit(True).alias("_hot"))
-    if counts.limit(MAX_HOT_VEHICLES + 1).count() > MAX_HOT_VEHICLES:
+    # Counted once: the bounded hot set is written to the shared checkpoint folder,
+    # so the check and the join below do not each group all reports by vehicle.
+    counts = materialize(counts.limit(MAX_HOT_VEHICLES + 1))
+    if counts.count() > MAX_HOT_VEHICLES:
         counts = counts.limit(0)
     # The hot set is bounded by MAX_HOT_VEHICLES rows: safe to broadcast.
     hot = F.broadcast(counts)

@@ -31,3 +31,15 @@ def test_salted_hot_vehicle_gives_the_same_rows(spark):
     plain = sorted(tuple(r) for r in interval_join(avgs, reps).collect())
     salted = sorted(tuple(r) for r in interval_join(avgs, reps, hot_vehicle_rows=100, salt=4).collect())
     assert plain == salted and len(plain) > 300
+
+
+def test_too_many_hot_vehicles_falls_back_to_the_plain_join(spark, monkeypatch):
+    from roadtime.operators import join
+    monkeypatch.setattr(join, "MAX_HOT_VEHICLES", 0)
+    rnd = random.Random(9)
+    rows = [(rnd.randint(0, 1200), rnd.randint(1, 3), rnd.choice([None, 3, 25, 70])) for _ in range(400)]
+    reps = spark.createDataFrame(rows, "time_s long, vid long, speed int")
+    avgs = sliding_avg_speed(reps, keep_end=True)
+    plain = sorted(tuple(r) for r in interval_join(avgs, reps).collect())
+    capped = sorted(tuple(r) for r in interval_join(avgs, reps, hot_vehicle_rows=10, salt=4).collect())
+    assert plain == capped and len(plain) > 200
