@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,17 +11,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and scratch tables go below it, because it is
-    the folder every executor can reach.  On a cluster a session without the setting
-    is a configuration error, since a machine-local folder is not visible to other
-    executors.  A single-machine ``local`` session without it gets a fresh
-    temporary folder.
+    the folder every executor can reach.  The setting is fixed when a session starts,
+    so a session without it is a configuration error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("start the session with spark.checkpoint.dir set to a folder shared by the cluster")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
