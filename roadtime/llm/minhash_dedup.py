@@ -18,17 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from roadtime.llm.common import slices, stored, table
 from roadtime.llm.components import connected_components
 
-#: Fourteen collections of two minhashes make 91 tables; a pair at similarity 0.75
-#: misses all of them with probability 0.0002.
-COLLECTIONS, PER_COLLECTION = 14, 2
+#: Eighteen collections of two minhashes make 153 tables; a pair at similarity 0.75
+#: misses all of them with probability 0.00001.
+COLLECTIONS, PER_COLLECTION = 18, 2
+#: Bits of a set's parity sketch.
+SKETCH_BITS = 512
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words, kept per worker and emptied when a million words are in."""
+    """64-bit hashes of words, kept per worker and emptied when 200,000 words are in."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -61,20 +63,32 @@ def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """For each of SKETCH_BITS places, whether an odd number of the set's hashes fall there.
+
+    Elements that two sets share cancel out, so the bits in which two sketches differ
+    tell how many elements the sets do not share.
+    """
+    odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(words: int, collections: int, per_collection: int):
     seeds = np.random.default_rng(7).integers(1, 2**63, collections * per_collection, dtype=np.uint64)
     factors = (seeds << np.uint64(1)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, same, keys = [], [], []
+            sizes, same, keys, sketches = [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingle_set(text, words)
                 sizes.append(len(found))
                 same.append(xxhash.xxh128_digest(found.tobytes()) if len(found) else None)
                 if not len(found):
                     keys.append(None)
+                    sketches.append(None)
                     continue
+                sketches.append(_sketch(found))
                 lows = np.full(len(factors), np.uint64(2**64 - 1))
                 for at in range(0, len(found), 4096):
                     part = found[at:at + 4096]
@@ -85,8 +99,9 @@ def _signatures(words: int, collections: int, per_collection: int):
                     key = _mixed(key * MIX + column)
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "same", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "same", "keys", "sketch"])
 
     return run
 
@@ -135,11 +150,28 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return stored(joined.mapInArrow(_confirm(percent), "a long, b long"), "confirmed")
 
 
+def _table_key(keys: Column) -> Column:
+    return F.xxhash64(keys[0], keys[1])
+
+
 def _table_keys(rows: DataFrame) -> DataFrame:
-    """One row per document and pair of its collection keys."""
-    first = rows.select("id", "n", F.posexplode("keys").alias("i", "x"), "keys")
-    rest: Column = F.explode(F.expr("slice(keys, i + 2, size(keys))"))
-    return first.select("id", "n", "x", rest.alias("y")).select("id", "n", F.xxhash64("x", "y").alias("bucket"))
+    """One row per document and pair of its sorted collection keys."""
+    first = rows.select("id", F.posexplode("keys").alias("i", "x"), "keys")
+    rest = F.explode(F.expr("slice(keys, i + 2, size(keys))"))
+    return first.select("id", "x", rest.alias("y")).select("id", _table_key(F.array("x", "y")).alias("bucket"))
+
+
+def _may_be_near(percent: int) -> Column:
+    """False for pairs whose sizes or sketches rule out a similarity of ``percent``.
+
+    Sets that are similar enough differ in at most ``(n + m)(100 - p) / (100 + p)``
+    elements; six standard deviations are allowed above the bits that this many flip.
+    """
+    sizes = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
+    most = (F.col("n") + F.col("m")) * ((100 - percent) / (100 + percent))
+    share = (1 - F.exp(-2 * most / SKETCH_BITS)) / 2
+    bits = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return sizes & (bits <= SKETCH_BITS * share + 6 * F.sqrt(SKETCH_BITS * share * (1 - share)) + 1)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, collections: int = COLLECTIONS,
@@ -162,15 +194,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, collecti
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(docs.mapInArrow(_signatures(words, collections, per_collection),
-                                    "doc_id long, n_shingles long, same binary, keys array<long>"), "signatures")
+                                    "doc_id long, n_shingles long, same binary, keys array<long>, sketch array<long>"), "signatures")
     usable = signed.where("doc_id is not null and same is not null")
     folded = stored(usable.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
-                                               F.first("keys").alias("keys")), "distinct-sets")
+                                               F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "distinct-sets")
     # Only collections that some other document shares can take part in a table.
-    single = folded.select("id", "n", F.explode("keys").alias("key"))
+    single = folded.select("id", F.explode("keys").alias("key"))
     shared = stored(single.groupBy("key").agg(F.count("*").alias("met")).where("met > 1").select("key"), "shared-keys")
-    meeting = single.join(shared, "key").groupBy("id", "n").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    buckets = stored(_table_keys(meeting.where("size(keys) > 1")), "buckets")
+    meeting = stored(single.join(shared, "key").groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+                     .where("size(keys) > 1"), "shared-collections")
+    buckets = stored(_table_keys(meeting), "buckets")
     centres = stored(buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("met"))
                      .where("met > 1").select("bucket", "centre"), "centres")
     met = buckets.join(centres, "bucket")
@@ -180,17 +213,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, collecti
     sets = stored(texts.mapInArrow(_packed_sets(words), "id long, shingles binary"), "shingles")
     links = _confirmed(sets, first, percent)
     groups = connected_components(links)
-    # Members of a table that are still in different groups are compared directly.
-    named = stored(met.select("bucket", "id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                   .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
+    # Members of a table that are still in different groups are compared directly, each
+    # pair in the first table that it shares.
+    named = stored(met.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                   .select("bucket", "id", F.coalesce("component", "id").alias("component")), "grouped")
     mixed = stored(named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("bucket"), "mixed-buckets")
-    left = named.join(mixed, "bucket")
-    right = left.select("bucket", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("group"))
-    near = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    across = (left.join(right, "bucket").where((F.col("component") < F.col("group")) & near)
-              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    across = stored(across.join(first, ["a", "b"], "left_anti"), "second-pairs")
+    traits = meeting.join(folded.select("id", "n", "sketch"), "id")
+    left = stored(named.join(mixed, "bucket").join(traits, "id"), "mixed-members")
+    right = left.select(*(F.col(a).alias(b) for a, b in (
+        ("bucket", "met_in"), ("id", "other"), ("component", "group"), ("n", "m"), ("sketch", "other_sketch"), ("keys", "other_keys"))))
+    once = _table_key(F.array_intersect("keys", "other_keys")) == F.col("bucket")
+    across = (left.join(right, (F.col("bucket") == F.col("met_in")) & (F.col("component") < F.col("group")) & _may_be_near(percent) & once)
+              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
+    across = stored(across, "second-pairs")
     groups = connected_components(links.union(_confirmed(sets, across, percent)))
     final = stored(folded.select("same", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
                    .select("same", F.coalesce("component", "id").alias("component_id")), "components")

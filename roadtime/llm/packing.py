@@ -9,14 +9,15 @@ data size; Spark deals the documents out to it.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer
 
 from roadtime.llm.common import slices, stored, table
 
@@ -24,56 +25,29 @@ END_ID = 0
 Pattern = tuple[tuple[tuple[int, int], ...], int]  # ((length, how many in a row), ...), repeats
 
 
-class ChunkIds:
-    """Token ids of texts as little-endian 32-bit bytes, from a cache of space-separated chunks.
+#: How this byte-level vocabulary splits a text before it is merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    The tokenizer's split never joins what a single space separates, so a text's ids
-    are those of its chunks, each with its leading space.  A text with other white
-    space next to a space is encoded whole.
-    """
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.limit, self.known = limit, {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
-        new = list(set().union(*(p[1:] for p in split)) - self.known.keys())
-        if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(set().union(*(p[1:] for p in split)))
-        joined = [c for c in new if c and not c[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(joined, self._encode([" " + c for c in joined]), strict=True))
-        firsts = self._encode([p[0] for p in split])
-        out = []
-        for text, parts, first in zip(texts, split, firsts, strict=True):
-            try:
-                if len(parts) > 1 and parts[0] and parts[0][-1].isspace():
-                    raise TypeError
-                out.append(first + b"".join(map(self.known.__getitem__, parts[1:])))
-            except TypeError:  # a chunk that can't stand alone
-                out.append(self._encode([text])[0])
-        return out
+_encodings: dict[int, tiktoken.Encoding] = {}
 
 
-_encoders: dict[int, ChunkIds] = {}
+def encoding(ranks: str) -> tiktoken.Encoding:
+    """The tokenizer of these merge ranks, built once per worker; special tokens in a text are ordinary text."""
+    name = zlib.crc32(ranks.encode())
+    if name not in _encodings:
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        _encodings[name] = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return _encodings[name]
 
 
-def _pieces(tokenizer_json: str, size: int):
+def _pieces(ranks: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        name = zlib.crc32(tokenizer_json.encode())
-        encoder = _encoders.get(name) or _encoders.setdefault(name, ChunkIds(tokenizer_json))
-        end = np.array([END_ID], "<u4").tobytes()
+        encode = encoding(ranks).encode_ordinary
         for batch in slices(batches, 256):
             rows: list[list] = [[], [], [], [], []]
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode([t or "" for t in batch.column(1).to_pylist()]), strict=True):
-                ids += end
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                ids = np.array([*encode(text or ""), END_ID], "<u4").tobytes()
                 total = len(ids) // 4
                 first = total % size or size
                 for k, start in enumerate([0, *range(first, total, size)]):
@@ -221,7 +195,7 @@ def _placed(places: np.ndarray):
     return run
 
 
-def pack(docs: DataFrame, tokenizer_json: str, size: int = 2048, group_rows: int = 1_000_000) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, size: int = 2048, group_rows: int = 1_000_000) -> DataFrame:
     """One row per piece of a document: where it starts and in which sequence and place it lies.
 
     ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``; documents longer
@@ -231,7 +205,7 @@ def pack(docs: DataFrame, tokenizer_json: str, size: int = 2048, group_rows: int
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = stored(docs.mapInArrow(_pieces(tokenizer_json, size), schema), "pieces")
+    pieces = stored(docs.mapInArrow(_pieces(ranks, size), schema), "pieces")
     counts = np.zeros(size + 1, np.int64)
     for length, number in pieces.groupBy("length").count().collect():  # at most ``size`` rows
         counts[length] = number
@@ -247,7 +221,12 @@ def pack(docs: DataFrame, tokenizer_json: str, size: int = 2048, group_rows: int
     return ranked.mapInArrow(_placed(places), schema + ", sequence_id long, offset long")
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of 2048 tokens; the tokenizer's folder defaults to TOKENIZER_DIR."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return pack(table(spark, data_dir, "documents"), file.read())
+def vocabulary(folder: str | None = None) -> str:
+    """The merge ranks of the 50,257-token byte-level vocabulary; the folder defaults to TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens."""
+    return pack(table(spark, data_dir, "documents"), vocabulary())

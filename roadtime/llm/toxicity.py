@@ -81,7 +81,7 @@ class Lexicon:
         return best
 
     def weights(self, words: list[str], own: int | None) -> list[float]:
-        if len(self.known) > 500_000:
+        if len(self.known) > 100_000:
             self.known = {}
         for word in set(words):
             if (word, own) not in self.known:
