@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadtime.llm.common import set_aside, stored, table
 from roadtime.llm.decontamination import benchmark_hits, contaminated
 from roadtime.llm.minhash_dedup import without_near_duplicates
-from roadtime.llm.packing import pack
+from roadtime.llm.packing import pack, vocabulary
 from roadtime.llm.pii import replace_personal_data
 from roadtime.llm.toxicity import fit_toxicity
 
@@ -48,8 +48,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deal the token ids of all documents out to sequences of 2048."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return pack(docs, file.read())
+    return pack(docs, vocabulary())
 
 
 STAGES = [
