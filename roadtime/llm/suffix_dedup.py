@@ -159,7 +159,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = long_enough.join(stored(open_runs, "open-runs"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs")
     prefixes = stored(texts.mapInArrow(_prefixes(length), "prefix long, doc_id long, start long"), "prefixes")
     spot = F.struct("doc_id", "start")
-    earliest = stored(prefixes.groupBy("prefix").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first < last")
+    earliest = stored(prefixes.groupBy("prefix").agg(F.min(spot).alias("first"), F.count("*").alias("times")).where("times > 1")
                       .select("prefix", "first"), "repeated-prefixes")
     again = prefixes.join(earliest, "prefix").where(spot > F.col("first")).select("doc_id", (F.col("start") * 256 + 1).alias("run"))
     gone = later.union(again).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("run").alias("runs"))
