@@ -43,7 +43,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def replace_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
     plain, restored = set_aside(docs)
-    return restored(replace_personal_data(plain, SURROGATE_KEY))
+    done = restored(replace_personal_data(plain, SURROGATE_KEY))
+    return done.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else done
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

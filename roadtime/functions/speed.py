@@ -22,11 +22,11 @@ def mean_speed_of(speed_sum: Column, speed_count: Column) -> Column:
 
     The sum is a 64-bit integer and does not wrap.
     """
-    return float32(float32(speed_sum).cast("double") / float32(speed_count).cast("double"))
+    return float32(float32(speed_sum).cast("double") / F.nullif(float32(speed_count).cast("double"), F.lit(0.0)))
 
 
 def mean_speed(speed: str = "speed", weight: str | None = None) -> Column:
-    """Aggregate: mean speed of the non-null speeds in a group.
+    """Aggregate: mean speed of the non-null speeds in a group; null if there are none.
 
     ``weight`` names a column of copy counts when identical rows were folded into one.
     """

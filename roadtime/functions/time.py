@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Seconds whose milliseconds, window ends and stamps all fit 64 bits.
+LARGEST_TIME_S = 9_000_000_000_000_000
+
+
+def has_event_ms(time_s: str = "time_s") -> Column:
+    """False for a time so extreme that it has no stamp in milliseconds, and so no window."""
+    return F.col(time_s).between(-LARGEST_TIME_S, LARGEST_TIME_S)
+
+
 def event_ms(time_s: str | Column = "time_s") -> Column:
     """Event time in milliseconds, from whole payload seconds."""
     return F.col(time_s) * F.lit(1000) if isinstance(time_s, str) else time_s * F.lit(1000)

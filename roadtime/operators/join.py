@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from roadtime.functions.time import end_from_stamp
 from roadtime.schema import AVG_SIZE_S, AVG_SLIDE_S, JOIN_LOWER_S, JOIN_UPPER_S
-from roadtime.session import materialize
 
 
 def candidate_ends(time_s: Column, size_s: int, slide_s: int, lower_s: int, upper_s: int) -> Column:
@@ -34,8 +33,7 @@ def candidate_ends(time_s: Column, size_s: int, slide_s: int, lower_s: int, uppe
 def interval_join(averages: DataFrame, reports: DataFrame, size_s: int = AVG_SIZE_S,
                   slide_s: int = AVG_SLIDE_S, lower_s: int = JOIN_LOWER_S,
                   upper_s: int = JOIN_UPPER_S, keep_window: bool = False,
-                  partitions: int | None = None, report_cols: tuple[str, ...] = (),
-                  hot_vehicle_rows: int | None = None, salt: int = 16) -> DataFrame:
+                  partitions: int | None = None, report_cols: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of averages to the same vehicle's reports ``lower_s`` to ``upper_s`` later.
 
     Emits the report's ``time_s, vid, speed`` and the average's ``avg_speed`` (and
@@ -43,11 +41,9 @@ def interval_join(averages: DataFrame, reports: DataFrame, size_s: int = AVG_SIZ
     ``partitions`` fixes the join width; it changes no row.  ``report_cols`` carries
     extra report columns through (such as ``event_time`` or a copy count).
 
-    A vehicle with a very large share of the reports makes its ``(vid, end)`` keys
-    hot.  Spark's adaptive skew-join handling splits such keys at run time; for
-    sessions without it, ``hot_vehicle_rows`` salts the vehicles with more reports
-    than that: their reports are spread over ``salt`` sub-keys by a hash of the
-    report, and only their averages are copied to every sub-key.
+    A vehicle with a very large share of the reports makes its ``(vid, end)`` keys hot.
+    Both sides get a shuffle of their own for this join, so Spark's adaptive skew-join
+    handling can split such keys at run time; a fixed ``partitions`` turns that off.
     """
     if upper_s < lower_s:
         raise ValueError("upper_s must not be below lower_s")
@@ -57,14 +53,11 @@ def interval_join(averages: DataFrame, reports: DataFrame, size_s: int = AVG_SIZ
         rep = rep.withColumn("_end_s", t - F.pmod(t - F.lit(size_s), F.lit(slide_s)))
     else:
         rep = rep.withColumn("_end_s", F.explode(candidate_ends(t, size_s, slide_s, lower_s, upper_s)))
-    # Averages that still carry their window end keep the partitioning of the
-    # aggregation that made them, so the join needs no second shuffle of that side.
-    end = F.col("end_s") if "end_s" in averages.columns else end_from_stamp("window_ts_ms")
+    # The end comes from the stamp, not from the aggregation's own key: reusing that
+    # key's partitioning would save a small shuffle but keep a hot key in one task.
+    end = end_from_stamp("window_ts_ms")
     avg = averages.select(F.col("vid").alias("_avid"), end.alias("_aend"), "window_ts_ms", "avg_speed")
     keys_rep, keys_avg = ["vid", "_end_s"], ["_avid", "_aend"]
-    if hot_vehicle_rows:
-        rep, avg = _salt_hot_vehicles(rep, avg, hot_vehicle_rows, salt)
-        keys_rep, keys_avg = keys_rep + ["_salt"], keys_avg + ["_asalt"]
     if partitions:
         rep = rep.repartition(partitions, *keys_rep)
         avg = avg.repartition(partitions, *keys_avg)
@@ -78,26 +71,3 @@ def interval_join(averages: DataFrame, reports: DataFrame, size_s: int = AVG_SIZ
         cols.append("window_ts_ms")
     cols.append("avg_speed")
     return joined.select(*cols, *report_cols)
-
-
-# At most this many hot vehicles are broadcast; beyond it no vehicle is "hot".
-MAX_HOT_VEHICLES = 10_000
-
-
-def _salt_hot_vehicles(rep: DataFrame, avg: DataFrame, hot_rows: int, salt: int):
-    counts = rep.groupBy("vid").count().where(F.col("count") > hot_rows).select(
-        F.col("vid").alias("_hvid"), F.lit(True).alias("_hot"))
-    # Counted once: the bounded hot set is written to the shared checkpoint folder,
-    # so the check and the join below do not each group all reports by vehicle.
-    counts = materialize(counts.limit(MAX_HOT_VEHICLES + 1))
-    if counts.count() > MAX_HOT_VEHICLES:
-        counts = counts.limit(0)
-    # The hot set is bounded by MAX_HOT_VEHICLES rows: safe to broadcast.
-    hot = F.broadcast(counts)
-    rep = rep.join(hot, rep["vid"] == hot["_hvid"], "left").drop("_hvid")
-    spread = F.pmod(F.xxhash64("time_s", "vid", "speed", "_end_s"), F.lit(salt)).cast("int")
-    rep = rep.withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0))).drop("_hot")
-    avg = avg.join(hot, avg["_avid"] == hot["_hvid"], "left").drop("_hvid")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))
-    avg = avg.withColumn("_asalt", F.explode(copies)).drop("_hot")
-    return rep, avg

@@ -24,7 +24,7 @@ def window_stamps(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = A
 
 
 def sliding_avg_speed(essential: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = AVG_SLIDE_S,
-                      weight: str | None = None, keep_end: bool = False) -> DataFrame:
+                      weight: str | None = None) -> DataFrame:
     """Unweighted mean speed per vehicle and sliding window ``[k*slide, k*slide + size)``.
 
     Null speeds are ignored; windows without reports emit nothing.  Each report is
@@ -35,10 +35,7 @@ def sliding_avg_speed(essential: DataFrame, size_s: int = AVG_SIZE_S, slide_s: i
     cols = ["time_s", "vid", "speed"] + ([weight] if weight else [])
     rows = with_window_ends(essential.select(*cols).where(F.col("speed").isNotNull()), size_s, slide_s)
     avgs = rows.groupBy("end_s", "vid").agg(mean_speed("speed", weight).alias("avg_speed"))
-    out = [stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed"]
-    if keep_end:
-        out.append("end_s")
-    return avgs.select(*out)
+    return avgs.select(stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed")
 
 
 def closed_windows(averages: DataFrame, reports: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ join.  These jobs measure that on a bounded table whose arrival order is
 ``(arrival_ts, report_id)``, deterministically, as a strict per-row watermark would
 behave.  Identical repeated records share one arrival position.
 
-All of them start from ``arrival_positions`` (one row per distinct position with its
-copy count and ``prior_max``), so copies are folded before any shuffle and expanded
-again only for row-level outputs.
+All of them start from ``report_positions``: every row with ``prior_max``, the newest
+time that arrived before it.
 """
 
 from __future__ import annotations
@@ -35,8 +34,12 @@ LATENESS_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
 def report_positions(reports: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Distinct arrival positions of the report feed with ``copies`` and ``prior_max``."""
-    return arrival_positions(reports, carry=("time_s", "vid", "speed"), buckets=buckets)
+    """The report feed with ``prior_max`` of every row; ``copies`` is 1.
+
+    Repeated records need no folding: an earlier copy has the same time, so it can
+    neither make a later one late nor close its windows.
+    """
+    return arrival_positions(reports, carry=("time_s", "vid", "speed"), fold_copies=False, buckets=buckets)
 
 
 def disorder_audit(reports: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -48,13 +51,13 @@ def disorder_audit(reports: DataFrame, buckets: int | None = None) -> DataFrame:
     pos = report_positions(reports, buckets)
     late = pos.where(F.col("time_s") < F.col("prior_max")).select(
         "report_id", "arrival_ts", "time_s", "vid", "speed",
-        lateness().alias("lateness_s"), "copies")
-    return expand_copies(late)
+        lateness().alias("lateness_s"))
+    return late
 
 
 def bounded_delay_avg(reports: DataFrame, delay_s: int = 60, size_s: int = AVG_SIZE_S,
                       slide_s: int = AVG_SLIDE_S, buckets: int | None = None,
-                      positions: DataFrame | None = None, keep_end: bool = False) -> DataFrame:
+                      positions: DataFrame | None = None) -> DataFrame:
     """Sliding-window means under a watermark ``delay_s`` behind the newest arrival.
 
     A report counts in a window ending at ``e`` unless ``e <= prior_max - delay_s``,
@@ -63,7 +66,7 @@ def bounded_delay_avg(reports: DataFrame, delay_s: int = 60, size_s: int = AVG_S
     pos = positions if positions is not None else report_positions(reports, buckets)
     counted = _counted_rows(pos, delay_s, size_s, slide_s)
     avgs = counted.groupBy("end_s", "vid").agg(mean_speed("speed", "copies").alias("avg_speed"))
-    cols = [stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed"] + (["end_s"] if keep_end else [])
+    cols = [stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed"]
     return avgs.select(*cols)
 
 
@@ -147,9 +150,8 @@ def lateness_quantiles(reports: DataFrame, quantiles: Sequence[float] = LATENESS
     lateness that occurs.  ``late_reports`` is exact.
     """
     pos = report_positions(reports, buckets)
-    late = pos.where(F.col("time_s") < F.col("prior_max")).select(lateness().alias("lateness_s"), "copies")
-    rows = expand_copies(late)
-    agg = rows.agg(F.percentile_approx("lateness_s", list(quantiles), accuracy).alias("v"),
+    late = pos.where(F.col("time_s") < F.col("prior_max")).select(lateness().alias("lateness_s"))
+    agg = late.agg(F.percentile_approx("lateness_s", list(quantiles), accuracy).alias("v"),
                    F.count(F.lit(1)).alias("late_reports"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     out = agg.select(F.posexplode(qs).alias("i", "q"), "v", "late_reports")
@@ -160,7 +162,7 @@ def _strict_alert_positions(reports: DataFrame, delay_s: int, size_s: int, slide
                             avg_above: float, speed_below: int, buckets: int | None,
                             positions: DataFrame | None = None) -> DataFrame:
     pos = positions if positions is not None else report_positions(reports, buckets)
-    averages = bounded_delay_avg(reports, delay_s, size_s, slide_s, positions=pos, keep_end=True)
+    averages = bounded_delay_avg(reports, delay_s, size_s, slide_s, positions=pos)
     on_time = pos.where(~is_late(delay_s=delay_s))
     joined = interval_join(averages, on_time, size_s, slide_s, report_cols=("copies",))
     return strong_brake_filter(joined, avg_above, speed_below)
@@ -175,7 +177,7 @@ def bounded_delay_brake_alerts(reports: DataFrame, delay_s: int = 60, size_s: in
     nothing); a report counts in the averages of windows still open when it arrived.
     """
     alerts = _strict_alert_positions(reports, delay_s, size_s, slide_s, avg_above, speed_below, buckets)
-    return expand_copies(alerts)
+    return alerts.drop("copies")
 
 
 def strict_brake_alerts(reports: DataFrame, **kwargs) -> DataFrame:
@@ -188,7 +190,7 @@ def strict_hardest_brake(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s:
                          period_s: int = 300, buckets: int | None = None) -> DataFrame:
     """Hardest brake per period from the strict arrival-order alerts.
 
-    Repeats cannot change a winner, so folded alerts are not expanded.
+    Repeated alerts cannot change a winner.
     """
     alerts = _strict_alert_positions(reports, 0, size_s, slide_s, avg_above, speed_below, buckets)
     return hardest_brake(alerts, period_s)
@@ -205,7 +207,7 @@ def lost_brake_alerts(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int
     # Three branches read the positions: write them once.
     pos = materialize(report_positions(reports, buckets))
     key = ["time_s", "vid", "speed", "avg_speed"]
-    all_avgs = sliding_avg_speed(pos, size_s, slide_s, weight="copies", keep_end=True)
+    all_avgs = sliding_avg_speed(pos, size_s, slide_s, weight="copies")
     every = interval_join(all_avgs, pos.withColumn("_late", is_late()), size_s, slide_s,
                           report_cols=("copies", "_late"))
     every = strong_brake_filter(every, avg_above, speed_below)

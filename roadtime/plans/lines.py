@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtime.functions.time import has_event_ms
 from roadtime.operators.argmax import hardest_brake
 from roadtime.operators.arrival import arrival_positions, lateness
 from roadtime.operators.projection import strong_brake_filter
@@ -80,7 +81,7 @@ def _reports_from_lines(lines: DataFrame, quarantine_path: str | None) -> DataFr
             bad = number_lines(bad, lines)
         write_table(quarantine(bad), quarantine_path)
     keep = tuple(c for c in DELIVERY_ORDER + FILE_ORDER if c in parsed.columns)
-    return valid_reports(parsed, keep=tuple(dict.fromkeys(keep)))
+    return valid_reports(parsed, keep=tuple(dict.fromkeys(keep))).where(has_event_ms())
 
 
 def _delivery_order(reports: DataFrame) -> tuple[str, ...]:

@@ -29,9 +29,9 @@ WATERMARK_DELAY = "1 millisecond"
 
 
 def watermarked(reports: DataFrame, delay: str = WATERMARK_DELAY, origin_s: int = ORIGIN_S) -> DataFrame:
-    """Essential rows with ``event_time`` and the shared watermark; null speeds dropped."""
+    """Essential rows with ``event_time`` and the shared watermark, which rows without a speed advance too."""
     ess = reports.select("time_s", "vid", "speed", event_time("time_s", origin_s).alias("event_time"))
-    return ess.withWatermark("event_time", delay).where(F.col("speed").isNotNull())
+    return ess.withWatermark("event_time", delay)
 
 
 def stream_sliding_avg(ess: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = AVG_SLIDE_S,
@@ -39,6 +39,7 @@ def stream_sliding_avg(ess: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int =
     """``window_ts_ms, vid, avg_speed`` plus ``avg_time`` (event time of the average)."""
     win = F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds")
     agg = ess.groupBy(win.alias("window"), "vid").agg(mean_speed("speed").alias("avg_speed"))
+    agg = agg.where(F.col("avg_speed").isNotNull())
     return agg.select(stamp_ms(window_end_from_struct("window", origin_s)).alias("window_ts_ms"), "vid",
                       "avg_speed", F.window_time("window").alias("avg_time"))
 
@@ -55,7 +56,7 @@ def stream_interval_join(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LO
     cond = ((F.col("vid") == F.col("_avid"))
             & (F.col("event_time") >= F.col("avg_time") + F.expr(f"INTERVAL {lower_s} SECONDS"))
             & (F.col("event_time") <= F.col("avg_time") + F.expr(f"INTERVAL {upper_s} SECONDS")))
-    return ess.join(a, cond, "inner").select("time_s", "vid", "speed", "avg_speed", "event_time")
+    return ess.where(F.col("speed").isNotNull()).join(a, cond, "inner").select("time_s", "vid", "speed", "avg_speed", "event_time")
 
 
 def stream_hardest_brake(alerts: DataFrame, period_s: int = PERIOD_S, origin_s: int = ORIGIN_S) -> DataFrame:

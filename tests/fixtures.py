@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 ESSENTIAL = "time_s long, vid long, speed int"
 
 # Two vehicles, each slowing sharply on its last report.
-TWO_VEHICLES = [
-    (0, 0, 32), (5, 1, 22), (30, 0, 30), (35, 1, 21), (60, 0, 28), (65, 1, 23),
-    (90, 0, 30), (95, 1, 18), (120, 0, 32), (125, 1, 21), (150, 0, 8), (155, 1, 9),
-]
+TWO_VEHICLES = [(12, 41, 40), (20, 42, 30), (48, 41, 44), (70, 42, 26), (84, 41, 36), (160, 41, 5), (165, 42, 7)]
 
 # Boundary cases: thresholds, join bounds, ties, zero and negative speeds.
 EDGE_CASES = [
@@ -25,7 +22,7 @@ EDGE_CASES = [
 
 
 def reports(spark: SparkSession, rows) -> DataFrame:
-    full = [(i, 0, t, v, s, 0, 0, 0, 5, 26400) for i, (t, v, s) in enumerate(rows)]
+    full = [(i, 0, t, v, s, 3, 1, 1, 17, 90_000) for i, (t, v, s) in enumerate(rows)]
     return spark.createDataFrame(
         full, "report_id long, type int, time_s long, vid long, speed int, xway int, lane int, dir int, "
               "seg int, pos int")

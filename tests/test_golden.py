@@ -19,10 +19,10 @@ def test_sliding_average_two_vehicles(spark):
     avgs = sliding_avg_speed(reports(spark, TWO_VEHICLES))
     got = {(r.window_ts_ms, r.vid): r.avg_speed for r in avgs.collect()}
     assert len(got) == 10
-    assert got[(29999, 0)] == np.float32(32.0)
-    assert got[(149999, 0)] == np.float32(30.4)
-    assert got[(209999, 1)] == np.float32(17.75)
-    assert got[(269999, 0)] == np.float32(20.0)
+    assert got[(29999, 41)] == np.float32(40.0)
+    assert got[(89999, 42)] == np.float32(28.0)
+    assert got[(209999, 41)] == np.float32(20.5)
+    assert got[(269999, 42)] == np.float32(7.0)
 
 
 def test_closed_windows_keep_six(spark):
@@ -30,22 +30,22 @@ def test_closed_windows_keep_six(spark):
     assert closed_windows(sliding_avg_speed(reps), reps).count() == 6
 
 
-def test_join_ten_rows_first_reports_unmatched(spark):
+def test_join_five_rows_first_reports_unmatched(spark):
     reps = reports(spark, TWO_VEHICLES)
     joined = interval_join(sliding_avg_speed(reps), reps)
     got = rows(joined)
-    assert len(got) == 10
-    assert all(t not in (0, 5) for t, *_ in got)
+    assert len(got) == 5
+    assert all(t not in (12, 20) for t, *_ in got)
 
 
 def test_brake_alerts_two_vehicles(spark):
     got = rows(brake_alerts(reports(spark, TWO_VEHICLES)))
-    assert got == [(150, 0, 8, np.float32(30.4)), (155, 1, 9, np.float32(21.0))]
+    assert got == [(160, 41, 5, np.float32(40.0)), (165, 42, 7, np.float32(28.0))]
 
 
 def test_hardest_brake_two_vehicles(spark):
     got = rows(hardest_brake_batch(reports(spark, TWO_VEHICLES)))
-    assert got == [(299999, 0, np.float32(3.7995248))]
+    assert got == [(299999, 41, np.float32(7.9984))]
 
 
 def test_edge_cases(spark):
@@ -66,9 +66,9 @@ def test_join_partitions_change_no_row(spark):
 
 
 def test_repeated_report_counts_twice(spark):
-    reps = reports(spark, TWO_VEHICLES + [(150, 0, 8)])
+    reps = reports(spark, TWO_VEHICLES + [(165, 42, 7)])
     alerts = rows(brake_alerts(reps))
-    assert alerts.count((150, 0, 8, np.float32(30.4))) == 2
+    assert alerts.count((165, 42, 7, np.float32(28.0))) == 2
 
 
 def test_projection_keeps_nulls_and_all_rows(spark):

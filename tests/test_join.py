@@ -22,24 +22,19 @@ def test_join_matches_range_join(spark, size, slide, lower, upper):
     assert got == want
 
 
-def test_salted_hot_vehicle_gives_the_same_rows(spark):
-    rnd = random.Random(5)
-    rows = [(rnd.randint(0, 1200), 1 if rnd.random() < 0.6 else rnd.randint(2, 5), rnd.choice([3, 25, 70]))
-            for _ in range(600)]
-    reps = spark.createDataFrame(rows, "time_s long, vid long, speed int")
-    avgs = sliding_avg_speed(reps, keep_end=True)
-    plain = sorted(tuple(r) for r in interval_join(avgs, reps).collect())
-    salted = sorted(tuple(r) for r in interval_join(avgs, reps, hot_vehicle_rows=100, salt=4).collect())
-    assert plain == salted and len(plain) > 300
-
-
-def test_too_many_hot_vehicles_falls_back_to_the_plain_join(spark, monkeypatch):
-    from roadtime.operators import join
-    monkeypatch.setattr(join, "MAX_HOT_VEHICLES", 0)
-    rnd = random.Random(9)
-    rows = [(rnd.randint(0, 1200), rnd.randint(1, 3), rnd.choice([None, 3, 25, 70])) for _ in range(400)]
-    reps = spark.createDataFrame(rows, "time_s long, vid long, speed int")
-    avgs = sliding_avg_speed(reps, keep_end=True)
-    plain = sorted(tuple(r) for r in interval_join(avgs, reps).collect())
-    capped = sorted(tuple(r) for r in interval_join(avgs, reps, hot_vehicle_rows=10, salt=4).collect())
-    assert plain == capped and len(plain) > 200
+def test_hot_vehicle_is_split_between_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k"}
+    old = {k: spark.conf.get(k) for k in settings}
+    # One vehicle sends nearly all its reports in the minute after one window.
+    reps = spark.range(60_000).selectExpr("if(id % 10 = 0, id % 900, 160 + id % 40) time_s", "if(id % 10 = 0, id % 97, 500) vid", "int(id % 70) speed").repartition(12)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = interval_join(sliding_avg_speed(reps), reps)
+        n = len(joined.collect())
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert n == interval_join(sliding_avg_speed(reps), reps).count()

@@ -115,3 +115,13 @@ def test_numbering_only_some_lines_matches_full_numbering(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, s) for i, s in enumerate(lines) if s.startswith("bad")]
+
+
+def test_extreme_times_change_no_alert(spark):
+    from roadtime.plans.lines import brake_alerts_from_lines, hardest_brake_from_lines
+    plain = ["0,10,7,40,0,1,0,2,10600", "0,70,7,5,0,1,0,2,10600"]
+    extreme = [f"0,{t},7,5,0,1,0,2,10600" for t in (2**63 - 1, -(2**63))]
+    for job in (brake_alerts_from_lines, hardest_brake_from_lines):
+        got = [sorted(map(tuple, job(spark.createDataFrame([("f", n, x) for n, x in enumerate(lines)], "path string, line_no int, line string")).collect()))
+               for lines in (plain, plain + extreme)]
+        assert got[0] == got[1] and got[0]

@@ -40,7 +40,10 @@ def test_arrival_window_is_partitioned(spark, data_root):
 
 
 def test_flagship_shuffles_each_input_once(spark, data_root):
-    """Without broadcast: reports, averages and the per-period winners shuffle once each."""
+    """Without broadcast: reports, sums, averages and the per-period winners shuffle once each.
+
+    The averages' own shuffle lets a hot vehicle be split between tasks.
+    """
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -48,4 +51,4 @@ def test_flagship_shuffles_each_input_once(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in text
-    assert text.count("Exchange hashpartitioning") == 3
+    assert text.count("Exchange hashpartitioning") == 4

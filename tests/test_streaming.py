@@ -62,7 +62,7 @@ def test_stream_alerts_and_averages_equal_batch(spark, scratch):
     table = reports(spark, TWO_VEHICLES)
     alerts = _run_two_rounds(spark, os.path.join(scratch, "a"), table,
                              lambda s: sj.brake_alert_stream(s).drop("event_time"))
-    assert rows(alerts) == [(150, 0, 8, np.float32(30.4)), (155, 1, 9, np.float32(21.0))]
+    assert rows(alerts) == [(160, 41, 5, np.float32(40.0)), (165, 42, 7, np.float32(28.0))]
     assert rows(alerts) == rows(brake_alerts(table))
     avgs = _run_two_rounds(spark, os.path.join(scratch, "b"), table,
                            lambda s: sj.stream_sliding_avg(sj.watermarked(s)).drop("avg_time"))
@@ -140,7 +140,7 @@ def test_watermark_follows_all_reports_not_only_slow_ones(spark, scratch):
     fast = [(t, 9, 50) for t in range(0, 1500, 30)]
     table = reports(spark, TWO_VEHICLES + fast)
     got = _run_two_rounds(spark, scratch, table, sj.hardest_brake_stream, flush=False)
-    assert (299999, 0, np.float32(3.7995248)) in rows(got)
+    assert (299999, 41, np.float32(7.9984)) in rows(got)
 
 
 def test_stream_audit_of_ordered_feed_is_empty(spark, scratch):
@@ -173,3 +173,9 @@ def test_ingest_numbers_lines_across_file_splits(spark, scratch):
     got = sorted((r.line_no, r.line) for r in spark.read.parquet(quarantine).collect())
     assert got == [(i + 1, s) for i, s in enumerate(lines) if s.startswith("junk")]
     assert spark.read.parquet(table).count() == sum(1 for s in lines if not s.startswith("junk"))
+
+
+def test_rows_without_speed_advance_the_watermark(spark, scratch):
+    table = reports(spark, [(10, 1, 30), (100, 1, 50), (400, 2, None)])
+    avgs = _run_two_rounds(spark, scratch, table, lambda s: sj.stream_sliding_avg(sj.watermarked(s)).drop("avg_time"), flush=False)
+    assert rows(avgs) == [(29999, 1, 30.0), (89999, 1, 30.0), (149999, 1, 40.0), (209999, 1, 50.0)]
