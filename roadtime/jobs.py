@@ -21,7 +21,7 @@ from roadtime.operators.windows import closed_windows, sliding_avg_speed, window
 from roadtime.plans import alerts, disorder, lines
 from roadtime.session import scratch_path
 from roadtime.sinks.trace import TraceRun, read_trace_lines, read_trace_run
-from roadtime.sources.lines import lines_from_tables, read_report_text, scan_reports, validate_reports
+from roadtime.sources.lines import lines_from_tables, number_lines, read_report_text, scan_reports, validate_reports
 from roadtime.sources.tables import read_position_reports
 
 
@@ -195,6 +195,12 @@ def ingest_report_lines(spark: SparkSession, data_dir: str, output_path: str | N
                                     output_path or scratch_path(spark, "ingest-report-lines"))
 
 
+def ingest_report_files(spark: SparkSession, paths: str | list[str], output_path: str | None = None) -> DataFrame:
+    """``ingest_report_lines`` straight from headerless text files, with their paths and line numbers."""
+    text = read_report_text(spark, paths)
+    return lines.ingest_in_one_pass(number_lines(text, text), output_path or scratch_path(spark, "ingest-report-files"))
+
+
 def quarantine_report_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Write malformed lines with path, line number and reason to a quarantine and return them."""
     return lines.quarantine_report_lines(report_lines(spark, data_dir),

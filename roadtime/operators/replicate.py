@@ -11,21 +11,10 @@ CHUNK = 4096
 def expand_copies(df: DataFrame, copies: str = "copies", chunk: int = CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times and drop the count.
 
-    Ordinary rows expand in place.  A row standing for a very large group of
-    identical copies is first cut into chunks of at most ``chunk`` copies, the chunks
-    are spread over tasks by a round-robin shuffle, and only then expanded, so no
-    task builds or emits a whole hot group.  The two branches share their input's
-    shuffle output, so the split costs no second computation of it.
+    Copies are made in chunks of at most ``chunk``, so a row that stands for a very
+    large group needs no more memory than any other.
     """
-    c = F.col(copies)
-    small = df.where(c <= chunk)
-    small = small.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), c.cast("int"))))
-    big = df.where(c > chunk)
-    n_chunks = F.floor((c - F.lit(1)) / F.lit(chunk)).cast("long")
-    big = big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)))
-    spark = df.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    big = big.repartition(width)
-    in_chunk = F.least(F.lit(chunk).cast("long"), c - F.col("_chunk") * F.lit(chunk))
-    big = big.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), in_chunk.cast("int")))).drop("_chunk")
-    return small.unionByName(big).drop("_rep", copies)
+    c = F.col(copies).cast("long")
+    starts = df.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), c - 1, F.lit(chunk).cast("long"))))
+    size = F.least(F.lit(chunk).cast("long"), c - F.col("_start")).cast("int")
+    return starts.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), size))).drop("_start", "_rep", copies)

@@ -15,7 +15,6 @@ from roadtime.functions.time import has_event_ms
 from roadtime.operators.argmax import hardest_brake
 from roadtime.operators.arrival import arrival_positions, lateness
 from roadtime.operators.projection import strong_brake_filter
-from roadtime.operators.sizing import join_small
 from roadtime.plans.alerts import brake_alerts, joined_reports
 from roadtime.schema import REPORT_FIELDS
 from roadtime.sinks.tables import write_table
@@ -64,7 +63,7 @@ def quarantine_report_lines(lines: DataFrame, quarantine_path: str | None = None
     """Malformed lines: ``line_id, path, line_no, line, reason``."""
     bad = quarantine(parse_lines(lines))
     if quarantine_path:
-        write_table(bad, quarantine_path)
+        bad = write_table(bad, quarantine_path)
     return bad.select("line_id", "path", "line_no", "line", "reason")
 
 
@@ -101,9 +100,7 @@ def brake_alerts_from_lines(lines: DataFrame, quarantine_path: str | None = None
     """
     reports = _reports_from_lines(lines, quarantine_path)
     alerts = brake_alerts(reports, trace_dir=trace_dir, input_order=_delivery_order(reports), **params)
-    if output_path:
-        write_table(alerts, output_path)
-    return alerts
+    return write_table(alerts, output_path) if output_path else alerts
 
 
 def hardest_brake_from_lines(lines: DataFrame, join_partitions: int | None = None,
@@ -119,9 +116,7 @@ def hardest_brake_from_lines(lines: DataFrame, join_partitions: int | None = Non
     if run:
         run.tap(winners, "hardest", "Brake", ("window_ts_ms", "vid", "brake_factor"),
                 event_ms=F.col("window_ts_ms"))
-    if output_path:
-        write_table(winners, output_path)
-    return winners
+    return write_table(winners, output_path) if output_path else winners
 
 
 def file_ranks(line_files: DataFrame) -> DataFrame:
@@ -145,7 +140,7 @@ def disorder_audit_lines(lines: DataFrame, line_files: DataFrame, buckets: int |
     parsed = parse_lines(lines.select("line_id", "file_id", "line_no", "line"))
     valid = parsed.where(F.col("is_valid")).select("line_id", "file_id", "line_no", "time_s", "vid")
     files = line_files.select("file_id", "path", "modified_ts")
-    valid = join_small(valid, join_small(files, file_ranks(line_files), "file_id"), "file_id")
+    valid = valid.join(files.join(file_ranks(line_files), "file_id"), "file_id")
     # Never decreases along delivery order; rounding of the double only merges
     # neighbouring lines into the same bucket.
     key = (F.col("file_rank").cast("double") * F.lit(2.0 ** 31) + F.col("line_no").cast("double"))

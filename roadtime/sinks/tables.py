@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet and return it, so a plan can keep chaining."""
-    df.write.mode(mode).parquet(path)
-    return df
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return that table, so nothing is computed twice."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

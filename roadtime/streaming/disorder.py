@@ -6,7 +6,7 @@ carry-in; inside the batch the distributed running maximum of
 before it.  Reports behind that maximum are written out with their lateness and
 the number of their sliding windows that had already closed.
 
-The carry-in lives in a small state table with one row per batch.  Every batch
+Every batch stores the highest time so far in one row, which the next one reads.  It
 overwrites its own output and state folders, so a batch replayed after a failure
 replaces what it wrote; with the checkpoint the output is exactly-once.
 """
@@ -21,15 +21,13 @@ from roadtime.functions.time import sliding_window_ends
 from roadtime.operators.arrival import arrival_positions
 from roadtime.operators.replicate import expand_copies
 from roadtime.schema import ARRIVAL_ORDER, AVG_SIZE_S, AVG_SLIDE_S
-from roadtime.session import path_exists
 
 
 def _carry_in(spark, state_path: str, batch_id: int) -> Column:
-    """Highest event time of all earlier batches, as a scalar subquery (null if none)."""
-    if not path_exists(spark, state_path):
+    """Highest event time of all earlier batches, as the previous one stored it (null before the first)."""
+    if batch_id == 0:
         return F.lit(None).cast("long")
-    prev = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-    return prev.agg(F.max("max_time_s")).scalar()
+    return spark.read.parquet(f"{state_path}/batch_id={batch_id - 1}").scalar()
 
 
 def late_rows(batch: DataFrame, carry: Column, size_s: int, slide_s: int) -> DataFrame:
@@ -57,8 +55,8 @@ def start_arrival_audit(stream: DataFrame, out_path: str, state_path: str, check
             carry = _carry_in(spark, state_path, batch_id)
             expand_copies(late_rows(batch, carry, size_s, slide_s)).write.mode("overwrite").parquet(
                 f"{out_path}/batch_id={batch_id}")
-            batch.agg(F.max("time_s").alias("max_time_s")).write.mode("overwrite").parquet(
-                f"{state_path}/batch_id={batch_id}")
+            highest = batch.agg(F.max("time_s").alias("max_time_s")).select(F.greatest("max_time_s", carry).alias("max_time_s"))
+            highest.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

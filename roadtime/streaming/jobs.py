@@ -18,11 +18,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadtime.functions.speed import brake_factor, mean_speed
 from roadtime.functions.time import event_time, stamp_ms, window_end_from_struct
 from roadtime.operators.projection import strong_brake_filter
 from roadtime.schema import AVG_SIZE_S, AVG_SLIDE_S, JOIN_LOWER_S, JOIN_UPPER_S, PERIOD_S
+from roadtime.streaming.runner import start_to_files
+from roadtime.streaming.trace import start_trace_tap
 
 ORIGIN_S = 86_400
 WATERMARK_DELAY = "1 millisecond"
@@ -45,15 +48,21 @@ def stream_sliding_avg(ess: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int =
 
 
 def stream_interval_join(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LOWER_S,
-                         upper_s: int = JOIN_UPPER_S) -> DataFrame:
+                         upper_s: int = JOIN_UPPER_S, salts: int = 1) -> DataFrame:
     """Averages joined to the same vehicle's reports ``lower_s`` to ``upper_s`` later.
 
     The average's event time is its window end minus 1 µs, which selects the same
     whole-second reports as the end minus 1 ms stamp.  The joined row keeps the
     report's event time.
+
+    ``salts`` spreads every vehicle over that many join keys, and so over as many tasks
+    and state partitions: reports are dealt by their time and the few averages are
+    repeated for each key.  It is fixed for the life of a checkpoint.
     """
-    a = avgs.select(F.col("vid").alias("_avid"), "avg_speed", "avg_time")
-    cond = ((F.col("vid") == F.col("_avid"))
+    a = avgs.select(F.col("vid").alias("_avid"), "avg_speed", "avg_time",
+                    F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_avg_salt"))
+    ess = ess.withColumn("_salt", F.pmod(F.xxhash64("time_s"), F.lit(salts)).cast("int"))
+    cond = ((F.col("vid") == F.col("_avid")) & (F.col("_salt") == F.col("_avg_salt"))
             & (F.col("event_time") >= F.col("avg_time") + F.expr(f"INTERVAL {lower_s} SECONDS"))
             & (F.col("event_time") <= F.col("avg_time") + F.expr(f"INTERVAL {upper_s} SECONDS")))
     return ess.where(F.col("speed").isNotNull()).join(a, cond, "inner").select("time_s", "vid", "speed", "avg_speed", "event_time")
@@ -70,13 +79,32 @@ def stream_hardest_brake(alerts: DataFrame, period_s: int = PERIOD_S, origin_s:
         F.when(top > 0, top).otherwise(F.lit(0.0)).cast("float").alias("brake_factor"))
 
 
-def brake_alert_stream(reports: DataFrame, origin_s: int = ORIGIN_S) -> DataFrame:
+def brake_alert_stream(reports: DataFrame, origin_s: int = ORIGIN_S, salts: int = 1) -> DataFrame:
     """Strong-braking alerts of a report stream (``time_s, vid, speed, avg_speed, event_time``)."""
     ess = watermarked(reports, origin_s=origin_s)
-    joined = stream_interval_join(stream_sliding_avg(ess, origin_s=origin_s), ess)
+    joined = stream_interval_join(stream_sliding_avg(ess, origin_s=origin_s), ess, salts=salts)
     return strong_brake_filter(joined)
 
 
-def hardest_brake_stream(reports: DataFrame, origin_s: int = ORIGIN_S) -> DataFrame:
+def hardest_brake_stream(reports: DataFrame, origin_s: int = ORIGIN_S, salts: int = 1) -> DataFrame:
     """Three stateful stages in one query: averages, join, per-period arg-max."""
-    return stream_hardest_brake(brake_alert_stream(reports, origin_s), origin_s=origin_s)
+    return stream_hardest_brake(brake_alert_stream(reports, origin_s, salts), origin_s=origin_s)
+
+
+def start_hardest_brake(reports: DataFrame, sink_path: str, checkpoint: str, trace_dir: str | None = None,
+                        partitions: int | None = None, salts: int = 1) -> list[StreamingQuery]:
+    """Start the hardest-brake stream into ``sink_path``.
+
+    With ``trace_dir``, two more queries trace the joined rows to ``trace_dir/join/run=N``
+    and the winners to ``trace_dir/hardest/run=N``; a restart continues its run.
+    """
+    winners = hardest_brake_stream(reports, salts=salts)
+    started = [start_to_files(winners, sink_path, f"{checkpoint}/winners", partitions=partitions)]
+    if trace_dir:
+        ess = watermarked(reports)
+        joined = stream_interval_join(stream_sliding_avg(ess), ess, salts=salts)
+        started.append(start_trace_tap(joined, f"{trace_dir}/join", f"{checkpoint}/join-trace", "Joined",
+                                       ("time_s", "vid", "speed", "avg_speed"), partitions=partitions))
+        started.append(start_trace_tap(winners, f"{trace_dir}/hardest", f"{checkpoint}/hardest-trace", "Brake",
+                                       ("window_ts_ms", "vid", "brake_factor"), F.col("window_ts_ms"), partitions=partitions))
+    return started

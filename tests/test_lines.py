@@ -117,6 +117,24 @@ def test_numbering_only_some_lines_matches_full_numbering(spark, scratch):
     assert got == [(i + 1, s) for i, s in enumerate(lines) if s.startswith("bad")]
 
 
+def test_ingest_text_files(spark, scratch):
+    from roadtime.jobs import ingest_report_files
+    _write(scratch, "in/a.csv", b"0,1,1,1,0,0,0,0,0\nbad\n")
+    _write(scratch, "in/b.csv", b"0,2,1,1,0,0,0,0,0\n")
+    got = ingest_report_files(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted((r.line, r.is_valid, r.time_s) for r in got.collect()) == [
+        ("0,1,1,1,0,0,0,0,0", True, 1), ("0,2,1,1,0,0,0,0,0", True, 2), ("bad", False, None)]
+    bad = spark.read.parquet(f"{scratch}/out/status=quarantine").collect()
+    assert [(os.path.basename(r.path), r.line_no, r.reason) for r in bad] == [("a.csv", 2, "too_few_tokens")]
+
+
+def test_written_alerts_are_read_back(spark, scratch):
+    from roadtime.plans.lines import brake_alerts_from_lines
+    lines = [("f", 1, "0,10,7,40,0,1,0,2,10600"), ("f", 2, "0,70,7,5,0,1,0,2,10600")]
+    got = brake_alerts_from_lines(spark.createDataFrame(lines, "path string, line_no int, line string"), output_path=f"{scratch}/alerts")
+    assert all(f"{scratch}/alerts" in f for f in got.inputFiles()) and got.inputFiles()
+
+
 def test_extreme_times_change_no_alert(spark):
     from roadtime.plans.lines import brake_alerts_from_lines, hardest_brake_from_lines
     plain = ["0,10,7,40,0,1,0,2,10600", "0,70,7,5,0,1,0,2,10600"]

@@ -3,13 +3,15 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import EDGE_CASES, TWO_VEHICLES, reports
 from roadtime.operators.windows import sliding_avg_speed
-from roadtime.plans.alerts import brake_alerts, hardest_brake_batch
+from roadtime.plans.alerts import brake_alerts, hardest_brake_batch, joined_reports
 from roadtime.streaming import ingest
 from roadtime.streaming import jobs as sj
+from roadtime.streaming.monitor import ProgressLog
 from roadtime.streaming.runner import run_to_end, start_to_files
 from roadtime.streaming.source import typed_report_stream
 
@@ -179,3 +181,46 @@ def test_rows_without_speed_advance_the_watermark(spark, scratch):
     table = reports(spark, [(10, 1, 30), (100, 1, 50), (400, 2, None)])
     avgs = _run_two_rounds(spark, scratch, table, lambda s: sj.stream_sliding_avg(sj.watermarked(s)).drop("avg_time"), flush=False)
     assert rows(avgs) == [(29999, 1, 30.0), (89999, 1, 30.0), (149999, 1, 40.0), (209999, 1, 50.0)]
+
+
+@pytest.mark.parametrize("salts", [1, 4])
+def test_stream_join_equals_batch_join(spark, scratch, salts):
+    table = reports(spark, TWO_VEHICLES + EDGE_CASES)
+
+    def build(s):
+        ess = sj.watermarked(s)
+        return sj.stream_interval_join(sj.stream_sliding_avg(ess), ess, salts=salts).drop("event_time")
+
+    got = _run_two_rounds(spark, scratch, table, build)
+    assert rows(got) == rows(joined_reports(table)) and got.count() > 0
+
+
+def test_hardest_brake_stream_traces_joined_rows_and_winners(spark, scratch):
+    table = reports(spark, TWO_VEHICLES + [(2000, 9, 50)])
+    table.coalesce(1).write.parquet(os.path.join(scratch, "in"))
+    stream = typed_report_stream(spark, os.path.join(scratch, "in"), table.schema)
+    out, ckpt, traces = (os.path.join(scratch, d) for d in ("out", "ckpt", "traces"))
+    for query in sj.start_hardest_brake(stream, out, ckpt, traces, partitions=2):
+        run_to_end(query)
+    winners = spark.read.parquet(out).count()
+    assert winners > 0 and spark.read.text(f"{traces}/hardest/run=0").count() == winners
+    assert spark.read.text(f"{traces}/join/run=0").where(F.col("value").contains("Joined{")).count() == joined_reports(table).count()
+
+
+def test_progress_log_keeps_every_batch(spark, scratch):
+    table = reports(spark, TWO_VEHICLES)
+    watched = os.path.join(scratch, "in")
+    table.repartition(4).write.parquet(watched)
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        stream = typed_report_stream(spark, watched, table.schema, max_files_per_trigger=1)
+        query = start_to_files(sj.stream_sliding_avg(sj.watermarked(stream)), os.path.join(scratch, "out"), os.path.join(scratch, "ck"), partitions=2)
+        run_to_end(query)
+        got = log.table(spark, [query]).collect()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+        spark.streams.removeListener(log)
+    assert len(query.recentProgress) <= 1 and len({r.batch_id for r in got}) >= 4
+    assert sum(r.input_rows for r in got) >= table.count()
