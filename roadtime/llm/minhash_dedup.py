@@ -26,17 +26,10 @@ SKETCH_BITS = 512
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, kept per worker and emptied when 200,000 words are in."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 200_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
+#: Random numbers by which a word's bytes and their places in it are hashed; longer words are hashed on their own.
+_LETTERS, _PLACES = (np.random.default_rng(k).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for k in (3, 5))
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_WORDS = 16_384  # words hashed at once, so a very long text needs little memory
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -44,23 +37,42 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text, in order."""
+    data = np.frombuffer(text, np.uint8)
+    inside = ~_SPACE[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+    letters, lengths = data[inside], edges[:, 1] - edges[:, 0]
+    ends = np.cumsum(lengths)
+    starts, found, at = ends - lengths, np.zeros(len(lengths), np.uint64), 0
+    for stop in [*np.flatnonzero(lengths > len(_PLACES)).tolist(), len(lengths)]:
+        for low in range(at, stop, _WORDS):
+            high = min(low + _WORDS, stop)
+            begin, end = starts[low], ends[high - 1]
+            place = np.arange(begin, end) - np.repeat(starts[low:high], lengths[low:high])
+            found[low:high] = np.add.reduceat(_LETTERS[letters[begin:end]] * _PLACES[place], starts[low:high] - begin)
+        if stop < len(lengths):
+            found[stop] = xxhash.xxh64_intdigest(letters[starts[stop]:ends[stop]])
+        at = stop + 1
+    return _mixed(found)
+
+
 def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word shingles of a whole text.
 
     A-Z are lower-cased and words are runs of anything but ASCII white space.  Fewer
     than ``words`` words are one shingle; no word or a null text gives an empty set.
     """
-    found = text.encode().lower().split() if text else []
-    if not found:
-        return np.zeros(0, np.uint64)
-    if len(found) < words:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(found), seed=len(found))], np.uint64)
-    each = np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
-    n = len(each) - words + 1
-    total = each[:n].copy()
-    for k in range(1, words):
+    each = _word_hashes((text or "").encode().lower())
+    if not len(each):
+        return each
+    width = min(words, len(each))
+    n = len(each) - width + 1
+    total = np.full(n, width, np.uint64)
+    for k in range(width):
         total = total * MIX + each[k:k + n]
-    return np.unique(_mixed(total))
+    total = np.sort(_mixed(total))
+    return total[np.diff(total, prepend=~total[:1]) != 0]
 
 
 def _sketch(found: np.ndarray) -> np.ndarray:
@@ -90,9 +102,8 @@ def _signatures(words: int, collections: int, per_collection: int):
                     continue
                 sketches.append(_sketch(found))
                 lows = np.full(len(factors), np.uint64(2**64 - 1))
-                for at in range(0, len(found), 4096):
-                    part = found[at:at + 4096]
-                    lows = np.minimum(lows, _mixed(part[None, :] * factors[:, None]).min(axis=1))
+                for at in range(0, len(found), 1024):  # the elements are hashes, which an odd factor orders anew
+                    lows = np.minimum(lows, np.multiply.outer(factors, found[at:at + 1024]).min(axis=1))
                 lows = lows.reshape(collections, per_collection)
                 key = np.arange(collections, dtype=np.uint64)
                 for column in lows.T:
