@@ -1,12 +1,13 @@
 """MinHash groups and links of embeddings against all-pairs comparison."""
 
 import random
+import re
 
 import numpy as np
 
 from roadtime.llm.components import connected_components
 from roadtime.llm.embedding_dedup import near_duplicate_vectors
-from roadtime.llm.minhash_dedup import near_duplicates, without_near_duplicates
+from roadtime.llm.minhash_dedup import near_duplicates, shingle_set, without_near_duplicates
 
 
 def _smallest_reachable(ids, linked):
@@ -72,3 +73,16 @@ def test_vectors_equal_all_pairs(spark):
     assert sum(got[k].component_id != c for k, c in want.items()) <= 3
     assert all(got[k].n_links == 0 and got[k].kept for k in range(900, 906))
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_shingle_sets_equal_plain_ones():
+    """Equal sets of shingles give equal hashes and different ones differ, also for very long words."""
+    rnd, seen = random.Random(1), {}
+    parts = ["a", "B", "b", "é", "x" * 300, "X" * 300 + "y", " ", "\n", "\t ", " ", " ab "]
+    for text in [None, "", " \n", *("".join(rnd.choices(parts, k=rnd.randint(0, 40))) for _ in range(3000))]:
+        words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
+        plain = frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
+        found = shingle_set(text)
+        assert len(found) == len(plain)
+        assert seen.setdefault(plain, found.tobytes()) == found.tobytes()
+    assert len(set(seen.values())) == len(seen)
