@@ -121,44 +121,62 @@ def _kind(value: Column) -> Column:
     return out.otherwise("id")
 
 
-def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
+def _digest(value: Column, kind: Column, key: str) -> Column:
+    """A keyed digest of a value; spellings of one address, such as 10.0.0.1 and 10.0.00.01, are one value."""
+    plain = F.when(kind == "ip", F.regexp_replace(value, r"(?<!\d)0+(?=\d)", "")).otherwise(value)
+    return F.sha2(F.concat(F.lit(key), plain), 256)
+
+
+def with_surrogates(docs: DataFrame, key: str, turns: dict[str, int] | None = None) -> DataFrame:
     """``docs`` with every match in ``text`` replaced, and a column ``replaced``.
 
     ``replaced`` lists kind, surrogate and a keyed digest of each original value, in
-    text order.  Null and empty texts stay as they are with an empty list.
+    text order.  Values whose digest is in ``turns`` get the surrogate of that turn.
+    Null and empty texts stay as they are with an empty list.
     """
     found = docs.drop("replaced").withColumn("replaced", F.coalesce(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), F.array()))
     one = lambda v: F.struct(_kind(v).alias("kind"), v.alias("value"))
     found = found.withColumn("replaced", F.when(F.size("replaced") > 0, F.transform("replaced", one)).otherwise(F.array().cast("array<struct<kind:string,value:string>>")))
-    made = F.transform("replaced", lambda v: F.struct(
-        v["kind"].alias("kind"), surrogate(v["value"], v["kind"], key).alias("surrogate"),
-        F.sha2(F.concat(F.lit(key), v["value"]), 256).alias("digest")))
-    found = found.withColumn("replaced", made)
+
+    def made(v: Column) -> Column:
+        digest, new = _digest(v["value"], v["kind"], key), surrogate(v["value"], v["kind"], key)
+        for turn in sorted(set((turns or {}).values())):
+            again = digest.isin([d for d, t in turns.items() if t == turn])
+            new = F.when(again, surrogate(v["value"], v["kind"], f"{key}/{turn}")).otherwise(new)
+        return F.struct(v["kind"].alias("kind"), new.alias("surrogate"), digest.alias("digest"))
+
+    found = found.withColumn("replaced", F.transform("replaced", made))
     between = F.split("text", ANY, -1)
     new = F.array_join(F.zip_with(between, F.concat("replaced.surrogate", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     return found.withColumn("text", F.when(F.size("replaced") > 0, new).otherwise(F.col("text")))
 
 
+def _each(replaced: DataFrame) -> DataFrame:
+    return replaced.where(F.size("replaced") > 0).select(F.explode("replaced").alias("r")).select("r.kind", "r.surrogate", "r.digest")
+
+
 def collisions(replaced: DataFrame) -> DataFrame:
-    """Surrogates that stand for more than one original value."""
-    each = replaced.where(F.size("replaced") > 0).select(F.explode("replaced").alias("r")).select("r.kind", "r.surrogate", "r.digest")
-    return (each.groupBy("kind", "surrogate").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-            .where("low <> high").select("kind", "surrogate"))
+    """Surrogates that stand for more than one original value, with the lowest digest of these."""
+    return (_each(replaced).groupBy("kind", "surrogate").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+            .where("low <> high").select("kind", "surrogate", "low"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data replaced, checked for collisions and written once.
 
-    If two values ever share a surrogate, the whole table is replaced anew under the
-    next key derived from ``key``, so what is returned keeps every two values apart.
+    If values ever share a surrogate, all but one of them get another, under a key
+    derived from ``key``, and the table is written again; other values keep theirs.
     Other columns are kept; a column ``replaced`` is overwritten.
     """
-    turn = 0
+    turns: dict[str, int] = {}
     while True:
-        done = stored(with_surrogates(docs, f"{key}/{turn}"), "surrogates")
-        if collisions(done).isEmpty():
+        done = stored(with_surrogates(docs, f"{key}/0", turns), "surrogates")
+        shared = collisions(done)
+        if shared.isEmpty():
             return done
-        turn += 1
+        others = _each(done).join(shared, ["kind", "surrogate"]).where("digest <> low").select("digest").distinct()
+        for row in others.collect():  # few: only values of different formats can meet
+            turns[row.digest] = turns.get(row.digest, 0) + 1
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "replace-this-key") -> DataFrame:

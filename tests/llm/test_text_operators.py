@@ -75,6 +75,17 @@ def test_personal_data(spark, odd, empty):
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_spellings_of_one_address_are_one_value(spark):
+    # The addresses are made up for this test.
+    docs = spark.createDataFrame([(1, "at 192.168.01.10 and 10.0.0.7"), (2, "at 192.168.1.10")], "doc_id long, text string")
+    done = with_surrogates(docs, "key")
+    assert collisions(done).isEmpty()
+    (first, other), (second,) = (r.replaced for r in done.orderBy("doc_id").collect())
+    assert first == second != other
+    again = with_surrogates(docs, "key", {first.digest: 1}).orderBy("doc_id").first().replaced
+    assert again[0].digest == first.digest and again[0].surrogate != first.surrogate and again[1] == other
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     rnd = random.Random(2)
     clean = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
