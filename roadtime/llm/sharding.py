@@ -97,7 +97,8 @@ def reshard(layout: DataFrame, shards: int, new_folder: str) -> Resharded:
     sizes = {r.old: r.bytes for r in files.groupBy("old").agg(F.sum("bytes").alias("bytes")).collect()}  # one row per shard
     old = [sizes.get(k, 0) for k in range(max([*sizes, shards - 1]) + 1)]
     flow = cheapest_transfers(old, [(sum(old) + k) // shards for k in range(shards)])
-    inside = F.sum("size").over(Window.partitionBy("file").orderBy("row")) - F.floor(F.col("size") / 2)
+    # Rounded down, so the middle of a document of one byte still lies inside its shard.
+    inside = F.sum("size").over(Window.partitionBy("file").orderBy("row")) - F.ceil(F.col("size") / 2)
     placed = row.withColumn("inside", inside).join(files.select("file", "before"), "file")
     placed = stored(placed.select("doc_id", "size", "text_crc32", "old", "file", "row", _target(flow, F.col("old"), F.col("before") + F.col("inside")).alias("shard")), "placed")
     # In each file the documents of one new shard are a run of rows.

@@ -103,3 +103,16 @@ def test_resharding_rewrites_affected_files_only(spark, odd):
     old = spark.read.parquet(*kept).select("doc_id", "text").withColumn("file", F.col("_metadata.file_path")).collect()
     layout = [(r.doc_id, r.text, kept[r.file]) for r in old] + [(r.doc_id, r.text, r.shard) for r in spark.read.parquet(f"{folder}/new").collect()]
     assert sorted((str(a), len((b or "").encode()) + 1, c) for a, b, c in layout) == sorted((str(r.doc_id), r.size, r.shard) for r in plan)
+
+
+@pytest.mark.parametrize("shards", [1, 2])
+def test_resharding_moves_empty_texts_at_the_end(spark, shards):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = [(0, "x", 0), *((k, "x" * 9, 1) for k in range(1, 9)), (9, "", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, shard int").coalesce(1).write.partitionBy("shard").parquet(f"{folder}/old")
+    plan = reshard(spark.read.parquet(f"{folder}/old"), shards, f"{folder}/new").assigned.collect()
+    assert next(r.shard for r in plan if r.doc_id == 9) == 0
+    for k in range(shards):
+        assert sorted(r.slot for r in plan if r.shard == k) == list(range(sum(r.shard == k for r in plan)))
+    moved = [r.doc_id for r in spark.read.parquet(f"{folder}/new").collect()]
+    assert len(moved) == len(set(moved)) and {r.shard for r in plan} == set(range(shards))
