@@ -22,6 +22,7 @@ from roadtime.session import scratch_path
 
 LINE, END = "\r\n", "\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+GZIP = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 SCHEMA = ("path string, first_byte long, end_byte long, problem string, record_type string, record_id string, uri string, "
           "payload_digest string, payload_bytes long, refers_to string, payload binary")
@@ -67,8 +68,27 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.decode("latin-1").lower(): v.strip().decode("utf-8", "replace") for k, v in pairs}
 
 
-def _record(data: bytes, at: int) -> tuple[int, dict] | str:
-    """The end and contents of the record that starts at ``at``, or what is wrong with it."""
+def _agrees(stated: str, payload: bytes) -> bool | None:
+    """Whether a payload has the stated digest; None for algorithms and encodings not known here."""
+    name, _, value = stated.rpartition(":")
+    name = name.lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return None
+    raw = hashlib.new(name, payload, usedforsecurity=False).digest()
+    value = value.rstrip("=")
+    for text, exact in ((raw.hex(), False), (base64.b32encode(raw).decode(), False), (base64.b64encode(raw).decode(), True),
+                        (base64.urlsafe_b64encode(raw).decode(), True)):
+        text = text.rstrip("=")
+        if text == value or not exact and text.lower() == value.lower():
+            return True
+    return False if len(value) in (len(raw) * 2, -(-len(raw) * 8 // 5), -(-len(raw) * 8 // 6)) else None
+
+
+def _record(data: bytes, at: int, proven: bool = False) -> tuple[int, dict] | str:
+    """The end and contents of the record that starts at ``at``, or what is wrong with it.
+
+    With ``proven``, a record also needs a digest that agrees.
+    """
     if not VERSION.match(data, at):
         return "no version line"
     head_end = data.find(b"\r\n\r\n", at)
@@ -84,51 +104,75 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     http, found, payload = block.partition(b"\r\n\r\n")
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = payload if is_http and found else block
-    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    stated = fields.get("warc-payload-digest", "")
     kind = fields.get("warc-type")
-    if kind != "revisit" and stated and base64.b32encode(hashlib.sha1(payload).digest()).decode() != stated:
+    agrees = _agrees(stated, payload) if stated and kind != "revisit" else None
+    if agrees is False:
         return "payload digest differs"
+    if proven and not agrees:
+        return "no digest to prove a record of a damaged gzip member"
+    stated = stated.removeprefix("sha1:")
     size = _fields(http).get("content-length", "") if is_http else ""
     return end + 4, {
         "record_type": kind, "record_id": fields.get("warc-record-id"), "uri": fields.get("warc-target-uri"), "payload_digest": stated or None,
         "payload_bytes": int(size) if kind == "revisit" and size.isdecimal() else len(payload), "refers_to": fields.get("warc-refers-to"), "payload": payload}
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[dict]] | str:
-    """The end of the gzip member that starts at ``at`` and the records in it, or what is wrong."""
-    unpacker = zlib.decompressobj(31)
-    try:
-        plain = unpacker.decompress(data[at:]) + unpacker.flush()
-    except zlib.error as error:
-        return str(error)
-    if not unpacker.eof:
-        return "truncated gzip member"
-    found, inner = [], 0
-    while inner < len(plain):
-        record = _record(plain, inner)
-        if isinstance(record, str):
-            return record
-        inner = record[0]
-        found.append(record[1])
-    return len(data) - len(unpacker.unused_data), found
-
-
-def salvage(data: bytes) -> Iterator[dict]:
-    """Valid records of an archive in order, and a row with ``problem`` for every run of bytes that holds none."""
-    at, bad, problem = 0, None, None
+def _member(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """Where the gzip member that starts at ``at`` ends, what it unpacks to, and what is wrong with it.
+
+    A damaged member is unpacked as far as it can be read.
+    """
+    unpacker, plain, step = zlib.decompressobj(31), [], 1 << 16
+    while at < len(data) and not unpacker.eof:
+        before = unpacker.copy()
+        try:
+            plain.append(unpacker.decompress(data[at:at + step]))
+            at += step
+        except zlib.error as error:  # what this step unpacked is lost, so smaller steps lead up to the damage
+            if step == 1:
+                return at, b"".join(plain), str(error)
+            unpacker, step = before, step // 2
+    return min(at, len(data)) - len(unpacker.unused_data), b"".join(plain), None if unpacker.eof else "truncated gzip member"
+
+
+def salvage(data: bytes, gzipped: bool = True, proven: bool = False) -> Iterator[dict]:
+    """Valid records of an archive in order, and a row with ``problem`` for every run of bytes that holds none.
+
+    What a gzip member unpacks to is searched in the same way; its records and gaps have
+    the byte range of the member.  A damaged member is reported as a gap besides the
+    records found in it, which must prove their digest unless the member is only cut short.
+    """
+    at, bad, problem, unpacked = 0, None, None, 0
     while at < len(data):
-        packed = data[at:at + 3] == b"\x1f\x8b\x08"
-        found = _member(data, at) if packed else _record(data, at)
+        if gzipped and data[at:at + 3] == GZIP:
+            end, plain, wrong = _member(data, at)
+            rows = list(salvage(plain, False, wrong not in (None, "truncated gzip member")))
+            records = [row for row in rows if "problem" not in row]
+            if records or not (plain or wrong):
+                if bad is not None:
+                    yield {"first_byte": bad, "end_byte": at, "problem": problem}
+                    bad = None
+                for row in records if wrong else rows:
+                    yield {**row, "first_byte": at, "end_byte": end}
+            if not wrong:
+                if not records and plain and bad is None:
+                    bad, problem = at, rows[0]["problem"]
+                at = end
+                continue
+            found, unpacked = wrong, end if records else unpacked
+        else:
+            found = _record(data, at, proven)
         if isinstance(found, str):
             bad, problem = (at, found) if bad is None else (bad, problem)
-            nexts = [data.find(b"\x1f\x8b\x08", at + 1), data.find(b"WARC/1.", at + 1)]
+            # Version lines within a member searched already are not read twice.
+            nexts = [data.find(GZIP, at + 1) if gzipped else -1, data.find(b"WARC/1.", max(at + 1, unpacked))]
             at = min((n for n in nexts if n > 0), default=len(data))
             continue
         if bad is not None:
             yield {"first_byte": bad, "end_byte": at, "problem": problem}
             bad = None
-        for record in found[1] if packed else [found[1]]:
-            yield {"first_byte": at, "end_byte": found[0], **record}
+        yield {"first_byte": at, "end_byte": found[0], **found[1]}
         at = found[0]
     if bad is not None:
         yield {"first_byte": bad, "end_byte": len(data), "problem": problem}
@@ -149,10 +193,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives in a folder, plain or gzipped by record, with byte ranges.
+    """All records of the archives in a folder, plain or gzipped, with byte ranges.
 
     Rows with a ``problem`` are quarantined gaps: bytes from ``first_byte`` to
-    ``end_byte`` that hold no valid record.  An empty file gives no rows.
+    ``end_byte`` that hold no valid record, or a gzip member that lost some of its
+    records.  Digests of unknown algorithms are not checked.  An empty file gives no rows.
     """
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(_read, SCHEMA)
 

@@ -78,6 +78,32 @@ def test_damaged_archives_are_salvaged(packed):
     assert list(salvage(b"")) == []
 
 
+@pytest.mark.parametrize("algorithm", ["sha256", "sha1", "blake9"])
+def test_digests_of_other_writers(algorithm):
+    body = b"payload 1"
+    stated = f"{algorithm}:{hashlib.new(algorithm, body).hexdigest() if algorithm != 'blake9' else 'abc'}".encode()
+    record = _record(1).replace(b"sha1:" + base64.b32encode(hashlib.sha1(body).digest()), stated)
+    assert [r.get("record_id") for r in salvage(record)] == ["1"]
+    changed = [r.get("record_id") for r in salvage(record.replace(body, b"payload 2"))]
+    assert changed == (["1"] if algorithm == "blake9" else [None])
+
+
+@pytest.mark.parametrize("level", [0, 9])
+def test_members_of_several_records_are_salvaged(level):
+    # Damage made on purpose: a wrong payload in an intact member, a cut end, a wrong checksum.
+    records = [_record(k) for k in range(4)]
+    records[1] = records[1].replace(b"payload 1", b"payload X")
+    whole = gzip.compress(b"".join(records), level, mtime=0)
+    wrong = bytearray(whole)
+    wrong[-6] ^= 1
+    for data in (whole, whole + whole, whole[:-9] + whole, bytes(wrong) + whole):
+        rows = list(salvage(data))
+        found = [r["record_id"] for r in rows if "problem" not in r]
+        assert found[-3:] == ["0", "2", "3"] and found[:2] == ["0", "2"] and len(found) <= 6
+        assert any("problem" in r for r in rows)
+        assert len(found) >= 5 or data == whole
+
+
 def test_transfers_cost_least():
     flow = cheapest_transfers([10, 0, 5, 9], [6, 6, 6, 6])
     assert flow.sum(axis=1).tolist() == [10, 0, 5, 9] and flow.sum(axis=0).tolist() == [6, 6, 6, 6] and np.trace(flow) == 17
