@@ -5,6 +5,12 @@ moves every letter or digit within its own alphabet: upper case stays upper case
 stay vowels, each script keeps its letters, digits stay digits, punctuation stays.  The
 cipher is one-to-one among values of one format, so different people stay different and
 the same value gets the same surrogate in every document.
+
+People are found after a form of address or an introduction ("my name is"), and by a
+common given name before a surname; each name found is then replaced wherever the same
+document repeats it.  Not found are people named only otherwise: by a surname alone, by
+a rarer given name, in other scripts than Latin and Cyrillic, or in another case ending.
+A word that is also a name in its document is replaced there in both senses.
 """
 
 from __future__ import annotations
@@ -18,7 +24,26 @@ LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöù
 ALPHABETS = ["0123456789", *LETTERS, *(a.upper() for a in LETTERS if a != "çñß"), "ÇÑ"]
 HEX = ["0123456789", "abcdef", "ABCDEF"]
 #: Forms of address that mark a person's name; the form is kept, and so is the gender it shows.
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mademoiselle|Señor|Señora|Señorita|Господин|Госпожа"
+TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Sir|Herr|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señor|Señora|Señorita|Sra|Srta|"
+          "Господин|Госпожа|господин|госпожа")
+#: Words before a name with which people introduce themselves; they are kept too.
+INTRODUCTIONS = "(?iu:my name is|mein name ist|ich heiße|je m['’]appelle|mon nom est|me llamo|mi nombre es|меня зовут)"
+#: Common given names that are hardly ever another word or a place.
+GIVEN = (
+    "James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Charles|Christopher|Daniel|Matthew|Anthony|Steven|Paul|Andrew|Joshua|Kenneth|"
+    "Kevin|Brian|George|Edward|Ronald|Timothy|Jason|Jeffrey|Ryan|Jacob|Gary|Nicholas|Eric|Jonathan|Stephen|Larry|Justin|Scott|Benjamin|Samuel|"
+    "Mary|Patricia|Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Lisa|Nancy|Margaret|Sandra|Ashley|Kimberly|Emily|Donna|Michelle|"
+    "Carol|Amanda|Melissa|Deborah|Stephanie|Rebecca|Laura|Helen|Anna|Anne|Ann|Emma|Alice|Julia|Peter|Martin|Hans|Klaus|Jürgen|Wolfgang|Günter|"
+    "Stefan|Andreas|Matthias|Ursula|Monika|Sabine|Petra|Heike|Jean|Pierre|Michel|Philippe|Jacques|François|Nicolas|Françoise|Nathalie|Isabelle|"
+    "Sylvie|José|Juan|Carlos|Luis|Miguel|Javier|Pablo|Diego|Fernando|María|Maria|Carmen|Ana|Lucía|Александр|Сергей|Владимир|Андрей|Алексей|"
+    "Дмитрий|Михаил|Иван|Николай|Елена|Ольга|Наталья|Татьяна|Анна|Мария|Ирина|Екатерина|Светлана")
+#: Words that headlines capitalise after a name; they never count as a further name.
+SMALL_WORDS = ("The|And|Or|Of|In|On|At|To|For|With|Is|Was|Are|Has|Had|From|By|As|But|He|She|It|We|You|They|This|That|His|Her|Who|When|If|So|An|"
+               "Und|Der|Die|Das|Ist|Im|Et|Le|Les|Est|El|Los|Las|En|Y|И|В|На|Он|Она")
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
+#: A further name, with initials or particles before it.
+FURTHER = rf"[ -](?:\p{{Lu}}\. ?|(?:van|von|der|den|de|da|di|du|del|la) ){{0,3}}(?!(?:{SMALL_WORDS})(?!\p{{L}})){NAME}"
+BEFORE_NAME = rf"(?:(?:(?:{TITLES})\.? )+|{INTRODUCTIONS} )"
 #: What counts as personal data, by kind; where two kinds fit, the first one counts.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -28,11 +53,13 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)",
     "id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?<!\w)(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "person": rf"(?<![\w\p{{L}}])(?:{BEFORE_NAME}(?:\p{{Lu}}\. ?)*{NAME}(?:{FURTHER}){{0,2}}|(?<!San |Saint |St\. )(?:{GIVEN})(?:{FURTHER}){{1,2}})",
 }
 ANY = "|".join(PATTERNS.values())
+#: A column in use while texts are replaced.
+NAMES = "__repeated_names"
 #: The part of a match that stays as it is, by kind.
-KEPT = {"secret": r"^[\w-]+ ?[=:] ?[\"']?", "key": r"^(?:AKIA|gh._)", "card": r"^\d", "phone": r"^\+\d{1,3}(?=[ .-])", "person": rf"^(?:{TITLES})\.? "}
+KEPT = {"secret": r"^[\w-]+ ?[=:] ?[\"']?", "key": r"^(?:AKIA|gh._)", "card": r"^\d", "phone": r"^\+\d{1,3}(?=[ .-])", "person": f"^{BEFORE_NAME}"}
 
 
 def _moved(char: Column, by: Column, alphabets: list[str]) -> Column:
@@ -106,8 +133,8 @@ def surrogate(value: Column, kind: Column, key: str) -> Column:
             domain = F.regexp_extract(value, r"@(.*)\.[A-Za-z0-9-]+$", 1)
             new = F.concat(cipher(F.substring_index(value, "@", 1), key, ALPHABETS), F.lit("@"), cipher(domain, key, ALPHABETS), end)
         elif name == "person":  # word by word, so a surname alone is still the same person; the last letter can show gender
-            new = F.array_join(F.transform(F.split(rest, " "), lambda w: F.concat(
-                cipher(F.substring(w, F.lit(1), F.length(w) - 1), key, ALPHABETS), F.substring(w, F.length(w), F.lit(1)))), " ")
+            new = F.array_join(F.transform(F.split(rest, "(?<=[ -])|(?=[ -])"), lambda w: F.concat(
+                cipher(F.substring(w, F.lit(1), F.length(w) - 1), key, ALPHABETS), F.substring(w, F.length(w), F.lit(1)))), "")
         else:
             new = cipher(rest, key, ALPHABETS)
         out = out.when(kind == name, F.concat(kept, new))
@@ -118,7 +145,16 @@ def _kind(value: Column) -> Column:
     out = F.when(F.lit(False), F.lit(""))
     for name, pattern in PATTERNS.items():
         out = out.when(value.rlike(f"^(?:{pattern})$"), F.lit(name))
-    return out.otherwise("id")
+    return out.otherwise("person")  # a name repeated without what marked it
+
+
+def _repeated_names(found: Column) -> Column:
+    """A pattern, to go after the others, for the names among a document's matches; empty if there are none."""
+    people = F.filter(found, lambda v: v.rlike(f"^(?:{PATTERNS['person']})$"))
+    names = F.flatten(F.transform(people, lambda v: F.regexp_extract_all(F.regexp_replace(v, KEPT["person"], ""), F.lit(NAME), F.lit(0))))
+    names = F.array_except(names, F.lit(SMALL_WORDS.split("|")))
+    either = F.array_join(F.array_distinct(F.concat(names, F.transform(names, F.upper))), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"|(?<![\w\p{L}])(?=\p{Lu})(?:"), either, F.lit(r")(?=s?(?![\w\p{L}]))"))).otherwise("")
 
 
 def _digest(value: Column, kind: Column, key: str) -> Column:
@@ -135,6 +171,9 @@ def with_surrogates(docs: DataFrame, key: str, turns: dict[str, int] | None = No
     Null and empty texts stay as they are with an empty list.
     """
     found = docs.drop("replaced").withColumn("replaced", F.coalesce(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), F.array()))
+    found = found.withColumn(NAMES, F.when(F.size("replaced") > 0, _repeated_names(F.col("replaced"))).otherwise(""))
+    pattern = F.concat(F.lit(ANY), F.col(NAMES))
+    found = found.withColumn("replaced", F.when(F.col(NAMES) != "", F.regexp_extract_all("text", pattern, F.lit(0))).otherwise(F.col("replaced")))
     one = lambda v: F.struct(_kind(v).alias("kind"), v.alias("value"))
     found = found.withColumn("replaced", F.when(F.size("replaced") > 0, F.transform("replaced", one)).otherwise(F.array().cast("array<struct<kind:string,value:string>>")))
 
@@ -146,9 +185,9 @@ def with_surrogates(docs: DataFrame, key: str, turns: dict[str, int] | None = No
         return F.struct(v["kind"].alias("kind"), new.alias("surrogate"), digest.alias("digest"))
 
     found = found.withColumn("replaced", F.transform("replaced", made))
-    between = F.split("text", ANY, -1)
+    between = F.split("text", pattern, -1)
     new = F.array_join(F.zip_with(between, F.concat("replaced.surrogate", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    return found.withColumn("text", F.when(F.size("replaced") > 0, new).otherwise(F.col("text")))
+    return found.withColumn("text", F.when(F.size("replaced") > 0, new).otherwise(F.col("text"))).drop(NAMES)
 
 
 def _each(replaced: DataFrame) -> DataFrame:

@@ -86,6 +86,21 @@ def test_spellings_of_one_address_are_one_value(spark):
     assert again[0].digest == first.digest and again[0].surrogate != first.surrogate and again[1] == other
 
 
+def test_names_are_replaced_wherever_they_are_repeated(spark):
+    # All people are made up for this test.
+    texts = ["Smithson came. Mr. Smithson called. Smithson's wife and the Smithsons said SMITHSON, not Smithsonian.",
+             "Robert J. Quillby wrote. Later Quillby left.", "Frau Dr. McDonnel-Orff spoke; Orff sat.", "Hello, my name is Zelda. Zelda!",
+             "Mr. He And The others. He went.", "The Smithson report"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in with_surrogates(docs, "key").orderBy("doc_id").collect()]
+    name = new[0].split()[0]
+    assert name != "Smithson" and new[0] == texts[0].replace("Smithsonian", "#").replace("Smithson", name).replace("SMITHSON", name.upper()).replace("#", "Smithsonian")
+    assert new[1].split()[2] == new[1].split()[5] != "Quillby" and "Robert" not in new[1]
+    assert "Donnel" not in new[2] and "Orff" not in new[2] and new[2].startswith("Frau Dr. ")
+    assert "Zelda" not in new[3] and new[3].startswith("Hello, my name is ")
+    assert new[4].endswith(" And The others. He went.") and new[5] == texts[5]
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     rnd = random.Random(2)
     clean = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
