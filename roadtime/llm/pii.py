@@ -56,6 +56,8 @@ PATTERNS = {
     "person": rf"(?<![\w\p{{L}}])(?:{BEFORE_NAME}(?:\p{{Lu}}\. ?)*{NAME}(?:{FURTHER}){{0,2}}|(?<!San |Saint |St\. )(?:{GIVEN})(?:{FURTHER}){{1,2}})",
 }
 ANY = "|".join(PATTERNS.values())
+#: The kind of a match that only looks like a card; it stays as it is.
+NUMBER = "number"
 #: A column in use while texts are replaced.
 NAMES = "__repeated_names"
 #: The part of a match that stays as it is, by kind.
@@ -138,13 +140,16 @@ def surrogate(value: Column, kind: Column, key: str) -> Column:
         else:
             new = cipher(rest, key, ALPHABETS)
         out = out.when(kind == name, F.concat(kept, new))
-    return out
+    return out.otherwise(value)
 
 
 def _kind(value: Column) -> Column:
     out = F.when(F.lit(False), F.lit(""))
     for name, pattern in PATTERNS.items():
-        out = out.when(value.rlike(f"^(?:{pattern})$"), F.lit(name))
+        kind = F.lit(name)
+        if name == "card":
+            kind = F.when(_checksum(F.regexp_replace(value, r"\D", "")) == 0, kind).otherwise(NUMBER)
+        out = out.when(value.rlike(f"^(?:{pattern})$"), kind)
     return out.otherwise("person")  # a name repeated without what marked it
 
 
@@ -187,7 +192,8 @@ def with_surrogates(docs: DataFrame, key: str, turns: dict[str, int] | None = No
     found = found.withColumn("replaced", F.transform("replaced", made))
     between = F.split("text", pattern, -1)
     new = F.array_join(F.zip_with(between, F.concat("replaced.surrogate", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    return found.withColumn("text", F.when(F.size("replaced") > 0, new).otherwise(F.col("text"))).drop(NAMES)
+    return found.withColumns({"text": F.when(F.size("replaced") > 0, new).otherwise(F.col("text")),
+                              "replaced": F.filter("replaced", lambda v: v["kind"] != NUMBER)}).drop(NAMES)
 
 
 def _each(replaced: DataFrame) -> DataFrame:

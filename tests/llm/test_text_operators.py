@@ -101,6 +101,13 @@ def test_names_are_replaced_wherever_they_are_repeated(spark):
     assert new[4].endswith(" And The others. He went.") and new[5] == texts[5]
 
 
+def test_numbers_that_are_no_cards_stay(spark):
+    # Both numbers are made up for this test; only the first has the checksum of a card.
+    docs = spark.createDataFrame([(1, "4111 1111 1111 1111 and 4111 1111 1111 1112")], "doc_id long, text string")
+    row = with_surrogates(docs, "key").first()
+    assert row.text.endswith(" and 4111 1111 1111 1112") and not row.text.startswith("4111 1111") and [r.kind for r in row.replaced] == ["card"]
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     rnd = random.Random(2)
     clean = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
