@@ -63,7 +63,7 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
 
 
 def _scan(windows: dict[str, tuple[int, set[str]]], schema: pa.Schema, text_at: int, again: bool):
-    name = hashlib.sha256("\n".join(sorted(windows)).encode()).hexdigest() + str(len(windows))
+    name = hashlib.sha256(repr(sorted((key, sorted(where)) for key, (_, where) in windows.items())).encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(name, windows) if windows else None

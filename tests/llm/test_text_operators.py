@@ -3,9 +3,12 @@
 import hashlib
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from roadtime.llm.decontamination import benchmark_hits, contaminated
+from roadtime.llm.decontamination import SCHEMA, _scan, benchmark_hits, contaminated, item_windows
 from roadtime.llm.pii import collisions, replace_personal_data, with_surrogates
 from roadtime.llm.suffix_dedup import without_repeated_strings
 from roadtime.llm.token_counts import SPACE, token_counts
@@ -108,6 +111,15 @@ def test_numbers_that_are_no_cards_stay(spark):
     assert row.text.endswith(" and 4111 1111 1111 1112") and not row.text.startswith("4111 1111") and [r.kind for r in row.replaced] == ["card"]
 
 
+def test_renumbered_items_are_told_apart():
+    text = "which of the two rivers is the longer one"
+    schema = to_arrow_schema(StructType.fromDDL("text string, " + SCHEMA))
+    batch = pa.record_batch({"text": [text]})
+    for item in (1, 2):
+        found = next(_scan(item_windows([(item, text)], 13), schema, 0, False)(iter([batch])))
+        assert found.column("item_ids").to_pylist() == [[str(item)]]
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     rnd = random.Random(2)
     clean = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
