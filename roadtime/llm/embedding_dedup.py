@@ -70,9 +70,9 @@ def _compared(threshold: float, total: int):
             near = a @ b.T >= threshold
             if same:
                 np.fill_diagonal(near, False)
-            # A pair belongs to the smallest pair of reference points that both have.
+            # A pair belongs to the smallest pair of reference points that both have; with one point there is one list.
             i, j = np.nonzero(near)
-            for at in range(0, len(i), 100_000):
+            for at in range(0, len(i) if total > 1 else 0, 100_000):
                 x, y = i[at:at + 100_000], j[at:at + 100_000]
                 shared = np.where((points[left[x]][:, :, None] == points[right[y]][:, None, :]).any(axis=2), points[left[x]], total)
                 shared.sort(axis=1)
@@ -95,6 +95,22 @@ def _compared(threshold: float, total: int):
     return run
 
 
+def reference_points(vectors: DataFrame, pivots: int, threshold: float) -> np.ndarray:
+    """Up to ``pivots`` unit vectors of the greatest length, fixed by a hash, no two with a cosine of ``threshold`` or more.
+
+    So neither copies nor near copies use up the points, however many there are.
+    """
+    hashed = vectors.where("vec_id is not null").select(F.xxhash64("embedding").alias("hash"), "embedding")
+    first = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(4 * pivots).collect()]
+    sample = hashed.where(F.col("hash").isin(first)).dropDuplicates(["hash"]).orderBy("hash").collect()
+    units = [u for u in _units(pa.array([r.embedding for r in sample], pa.list_(pa.float64()))) if u is not None]
+    width, points = max(map(len, units), default=1), []
+    for unit in units:
+        if len(unit) == width and len(points) < pivots and all(unit @ p < threshold for p in points):
+            points.append(unit)
+    return np.array(points or [np.zeros(width)])
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = PIVOTS, nearest: int = NEAREST,
                            block: int = BLOCK) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
@@ -112,10 +128,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, pivots:
     vector; other columns are ignored.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    sample = vectors.orderBy(F.xxhash64("embedding"), "vec_id").where("vec_id is not null").limit(4 * pivots)
-    units = [u for u in _units(pa.array([r[0] for r in sample.select("embedding").distinct().collect()], pa.list_(pa.float64()))) if u is not None]
-    width = max(map(len, units), default=1)
-    points = np.array([u for u in units if len(u) == width][:pivots] or [np.zeros(width)])
+    points = reference_points(vectors, pivots, threshold)
     indexed = stored(vectors.mapInArrow(_index(points, nearest), "vec_id long, unit binary, points array<int>").dropDuplicates(["vec_id"]), "indexed-vectors")
     folded = stored(indexed.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("points").alias("points")), "distinct-vectors")
     pairs = F.array(*(F.struct(F.least(F.col("points")[i], F.col("points")[j]).alias("low"), F.greatest(F.col("points")[i], F.col("points")[j]).alias("high"))

@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from roadtime.llm.components import connected_components
-from roadtime.llm.embedding_dedup import near_duplicate_vectors
+from roadtime.llm.embedding_dedup import near_duplicate_vectors, reference_points
 from roadtime.llm.minhash_dedup import near_duplicates, shingle_set, without_near_duplicates
 
 
@@ -75,6 +76,19 @@ def test_vectors_equal_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_copies_do_not_use_up_the_reference_points(spark):
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rng.normal(size=(40, 4)))], "vec_id long, embedding array<double>")
+    lowest = table.orderBy(F.xxhash64("embedding")).limit(1)
+    copies = lowest.crossJoin(spark.range(100, 200)).select(F.col("id").alias("vec_id"), "embedding")
+    assert len(reference_points(table.union(copies), 20, 0.95)) == 20
+
+
+def test_vectors_with_one_reference_point(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.12]), (4, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == {1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (0, 4)}
+
+
 def test_shingle_sets_equal_plain_ones():
     """Equal sets of shingles give equal hashes and different ones differ, also for very long words."""
     rnd, seen = random.Random(1), {}
