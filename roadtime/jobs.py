@@ -18,7 +18,7 @@ from roadtime.operators.argmax import hardest_brake, with_brake_factor
 from roadtime.operators.join import interval_join
 from roadtime.operators.projection import project_essential, strong_brake_filter
 from roadtime.operators.windows import closed_windows, sliding_avg_speed, window_stamps
-from roadtime.plans import alerts, disorder, lines
+from roadtime.plans import alerts, disorder, incidents, lines, revisions
 from roadtime.session import scratch_path
 from roadtime.sinks.trace import TraceRun, read_trace_lines, read_trace_run
 from roadtime.sources.lines import lines_from_tables, number_lines, read_report_text, scan_reports, validate_reports
@@ -232,3 +232,32 @@ def scan_report_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def lateness_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return disorder.lateness_quantiles_exact(position_reports(spark, data_dir))
+
+
+# --- incidents, warnings and corrections -----------------------------------------------
+
+def brake_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle and stop, with the time it drove on."""
+    return incidents.brake_incidents(position_reports(spark, data_dir))
+
+
+def brake_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of vehicles less than a minute and a mile behind one that braked hard."""
+    return incidents.brake_warnings(position_reports(spark, data_dir))
+
+
+def conflicting_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that report from two places in the same second."""
+    return incidents.conflicting_vehicles(position_reports(spark, data_dir))
+
+
+def query_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last known place of the vehicle behind each query record."""
+    return incidents.query_places(position_reports(spark, data_dir))
+
+
+def average_revisions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every average that an hourly load made or corrected; the averages are kept in ``folder``."""
+    folder = folder or scratch_path(spark, "average-revisions")
+    revisions.load_all_hours(position_reports(spark, data_dir), folder)
+    return revisions.revision_log(spark, folder)

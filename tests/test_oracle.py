@@ -6,6 +6,7 @@ from oracle import compare
 from roadtime import jobs
 from roadtime.plans import alerts_sql as A
 from roadtime.plans import disorder_sql as D
+from roadtime.plans import incidents_sql as I
 from roadtime.plans import lines_sql as L
 
 CASES = {
@@ -39,6 +40,11 @@ CASES = {
     "lost_brake_alerts": (jobs.lost_brake_alerts, D.LOST_BRAKE_ALERTS_SQL),
     "alerts_per_segment": (jobs.alerts_per_segment, A.ALERTS_PER_SEGMENT_SQL),
     "lateness_quantiles_exact": (jobs.lateness_quantiles_exact, D.LATENESS_QUANTILES_EXACT_SQL),
+    "brake_incidents": (jobs.brake_incidents, I.BRAKE_INCIDENTS_SQL),
+    "brake_warnings": (jobs.brake_warnings, I.BRAKE_WARNINGS_SQL),
+    "conflicting_vehicles": (jobs.conflicting_vehicles, I.CONFLICTING_VEHICLES_SQL),
+    "query_places": (jobs.query_places, I.QUERY_PLACES_SQL),
+    "average_revisions": (jobs.average_revisions, I.AVERAGE_REVISIONS_SQL),
     "validate_reports": (jobs.validate_reports_job, L.VALIDATE_REPORTS_SQL),
     "ingest_report_lines": (jobs.ingest_report_lines, L.INGEST_REPORT_LINES_SQL),
     "quarantine_report_lines": (jobs.quarantine_report_lines, L.QUARANTINE_REPORT_LINES_SQL),
