@@ -100,7 +100,7 @@ SELECT concat('timestamp: ', time_s * 1000, ' -- Joined{time_s=', time_s, ', vid
 FROM alerts
 """)
 
-HARDEST_BRAKE_TRACES_SQL = _with("""
+HARDEST_BRAKE_TRACES = """
 SELECT 'join' AS tap, concat('timestamp: ', time_s * 1000, ' -- Joined{time_s=', time_s, ', vid=', vid,
               ', speed=', speed, ', avg_speed=', avg_speed::VARCHAR, '}') AS line
 FROM joined
@@ -108,7 +108,9 @@ UNION ALL
 SELECT 'hardest' AS tap, concat('timestamp: ', window_ts_ms, ' -- Brake{window_ts_ms=', window_ts_ms,
               ', vid=', vid, ', brake_factor=', brake_factor::VARCHAR, '}') AS line
 FROM hardest
-""")
+"""
+
+HARDEST_BRAKE_TRACES_SQL = _with(HARDEST_BRAKE_TRACES)
 
 # With ordered replay and a flush, nothing is late: streams equal their batch forms.
 ASCENDING_WATERMARK_SQL = _with(

@@ -4,7 +4,7 @@ from roadtime.plans.alerts_sql import REPORTS_CTE
 
 WITH_REPORTS = "WITH " + REPORTS_CTE.strip()
 
-BRAKE_INCIDENTS_SQL = WITH_REPORTS + """,
+INCIDENTS_CTE = """,
 marked AS (
   SELECT *, CASE WHEN time_s - lag(time_s) OVER (PARTITION BY vid ORDER BY time_s) <= 60 THEN 0 ELSE 1 END AS new
   FROM scored WHERE speed >= 0
@@ -14,6 +14,9 @@ incidents AS (
   SELECT vid, min(time_s) AS start_s, max(time_s) AS end_s, count(*) AS alerts, max(brake_factor) AS brake_factor
   FROM numbered GROUP BY vid, incident
 )
+"""
+
+BRAKE_INCIDENTS_SQL = WITH_REPORTS + INCIDENTS_CTE + """
 SELECT i.*, (SELECT min(r.time_s) FROM rep r WHERE r.vid = i.vid AND r.time_s > i.end_s AND r.speed >= 10) AS resumed_s
 FROM incidents i
 """
@@ -66,3 +69,12 @@ totals AS (
 SELECT load_hour, end_s * 1000 - 1 AS window_ts_ms, vid, avg_speed FROM totals
 QUALIFY avg_speed IS DISTINCT FROM lag(avg_speed) OVER (PARTITION BY end_s, vid ORDER BY load_hour)
 """
+
+LIVE_INCIDENTS_SQL = """
+WITH position_reports AS (SELECT DISTINCT ON (report_id) * FROM main.position_reports),
+""" + REPORTS_CTE.strip() + INCIDENTS_CTE + "SELECT * FROM incidents"
+
+UNJUDGED_REPORTS_SQL = WITH_REPORTS + """
+SELECT r.* FROM rep r ANTI JOIN averages a
+  ON a.vid = r.vid AND r.time_s * 1000 BETWEEN a.window_ts_ms AND a.window_ts_ms + 60000
+"""

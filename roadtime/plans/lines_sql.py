@@ -4,7 +4,7 @@ Views ``report_lines`` and ``line_files``.  The line rule is restated with RE2
 regular expressions and ``TRY_CAST``, independently of the Spark expressions.
 """
 
-from roadtime.plans.alerts_sql import REPORTS_CTE
+from roadtime.plans.alerts_sql import HARDEST_BRAKE_TRACES, REPORTS_CTE
 
 PARSED_CTE = r"""
 stripped AS (
@@ -90,3 +90,5 @@ UNION ALL
 SELECT 'alert', concat('timestamp: ', time_s * 1000, ' -- Joined{time_s=', time_s, ', vid=', vid,
        ', speed=', speed, ', avg_speed=', avg_speed::VARCHAR, '}') FROM alerts
 """
+
+STREAM_TRACES_SQL = _FROM_LINES + HARDEST_BRAKE_TRACES
