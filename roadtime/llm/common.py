@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtime.session import scratch_path
+from roadtime.session import hadoop_fs, scratch_path
+
+#: Tables written by ``stored`` since each open ``scratch_tables`` block began.
+_written: list[list[str]] = []
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside, once the block is done.
+
+    What is needed afterwards is stored with ``keep``; an outer block removes it, if there is one.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            fs, folder = hadoop_fs(spark, path)
+            fs.delete(folder, True)
+
+
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and return the written table.
 
     Later steps read the files instead of recomputing what came before, also after
@@ -22,6 +41,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     adaptive execution can split where a key is hot.
     """
     path = scratch_path(df.sparkSession, purpose)
+    owners = _written[:-1] if keep else _written
+    if owners:
+        owners[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

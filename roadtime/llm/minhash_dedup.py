@@ -15,12 +15,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from roadtime.llm.common import slices, stored, table
+from roadtime.llm.common import scratch_tables, slices, stored, table
 from roadtime.llm.components import connected_components
 
 #: Eighteen collections of two minhashes make 153 tables; a pair at similarity 0.75
 #: misses all of them with probability 0.00001.
 COLLECTIONS, PER_COLLECTION = 18, 2
+#: Other documents with which those that meet another group are compared before the last step.
+DRAWS = 8
 #: Bits of a set's parity sketch.
 SKETCH_BITS = 512
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -176,13 +178,15 @@ def _may_be_near(percent: int) -> Column:
     """False for pairs whose sizes or sketches rule out a similarity of ``percent``.
 
     Sets that are similar enough differ in at most ``(n + m)(100 - p) / (100 + p)``
-    elements; six standard deviations are allowed above the bits that this many flip.
+    elements.  Each of these flips one bit, so no more bits than that can differ.  In
+    large sets many flips cancel out, and six standard deviations above the expected
+    number of bits is the lower bound.
     """
     sizes = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    most = (F.col("n") + F.col("m")) * ((100 - percent) / (100 + percent))
+    most = (F.col("n") + F.col("m")) * (100 - percent) / (100 + percent)
     share = (1 - F.exp(-2 * most / SKETCH_BITS)) / 2
     bits = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    return sizes & (bits <= SKETCH_BITS * share + 6 * F.sqrt(SKETCH_BITS * share * (1 - share)) + 1)
+    return sizes & (bits <= F.least(most, SKETCH_BITS * share + 6 * F.sqrt(SKETCH_BITS * share * (1 - share)) + 1))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, collections: int = COLLECTIONS,
@@ -194,10 +198,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, collecti
     links reach, and ``kept`` marks it.
 
     Documents with equal sets are folded into one before anything is compared.  The
-    rest meet in the tables in two steps.  First each one is compared with the
+    rest meet in the tables in three steps.  First each one is compared with the
     smallest document it meets, which joins most of every group with one comparison
-    per document.  Then documents that meet but are still in different groups are
-    compared directly, so no link that could join two groups is left out.
+    per document.  Those that meet a document of another group are then compared with
+    a few others that meet very many documents: the original of a large group of near copies
+    is one of these, even where the copies are too different from each other.
+    Last, documents that meet but are still in different groups are compared
+    directly, so no link that could join two groups is left out.
 
     Texts that are null, empty or without words link with nothing and are kept.
     Repeated rows of one ``doc_id`` give equal rows; a null ``doc_id`` stays null,
@@ -206,6 +213,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, collecti
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(docs.mapInArrow(_signatures(words, collections, per_collection),
                                     "doc_id long, n_shingles long, same binary, keys array<long>, sketch array<long>"), "signatures")
+    with scratch_tables(docs.sparkSession):
+        final = stored(_components(docs, signed, words, percent), "components", keep=True)
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return (signed.join(final, "same", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
+
+
+def _components(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
+    """``same, component_id`` for every distinct shingle set."""
     usable = signed.where("doc_id is not null and same is not null")
     folded = stored(usable.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                                                F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "distinct-sets")
@@ -222,28 +238,50 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, collecti
     compared = stored(met.select("id").distinct(), "compared-ids")
     texts = docs.join(compared, F.col("doc_id") == F.col("id"), "left_semi")
     sets = stored(texts.mapInArrow(_packed_sets(words), "id long, shingles binary"), "shingles")
-    links = _confirmed(sets, first, percent)
-    groups = connected_components(links)
-    # Members of a table that are still in different groups are compared directly, each
-    # pair in the first table that it shares.
-    named = stored(met.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                   .select("bucket", "id", F.coalesce("component", "id").alias("component")), "grouped")
-    mixed = stored(named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("bucket"), "mixed-buckets")
     traits = meeting.join(folded.select("id", "n", "sketch"), "id")
-    left = stored(named.join(mixed, "bucket").join(traits, "id"), "mixed-members")
+    groups = connected_components(_confirmed(sets, first, percent))
+    drawn = _drawn_pairs(_mixed_tables(met, groups), traits, percent)
+    groups = stored(connected_components(groups.toDF("a", "b").union(_confirmed(sets, drawn, percent))), "groups")
+    # Each pair is compared in the first table that it shares.
+    left = stored(_mixed_tables(met, groups).join(traits, "id"), "mixed-members")
     right = left.select(*(F.col(a).alias(b) for a, b in (
         ("bucket", "met_in"), ("id", "other"), ("component", "group"), ("n", "m"), ("sketch", "other_sketch"), ("keys", "other_keys"))))
     once = _table_key(F.array_intersect("keys", "other_keys")) == F.col("bucket")
     across = (left.join(right, (F.col("bucket") == F.col("met_in")) & (F.col("component") < F.col("group")) & _may_be_near(percent) & once)
               .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
-    across = stored(across, "second-pairs")
-    groups = connected_components(links.union(_confirmed(sets, across, percent)))
-    final = stored(folded.select("same", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                   .select("same", F.coalesce("component", "id").alias("component_id")), "components")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (signed.join(final, "same", "left").select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
+    across = stored(across, "last-pairs")
+    groups = connected_components(groups.toDF("a", "b").union(_confirmed(sets, across, percent)))
+    return (folded.select("same", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .select("same", F.coalesce("component", "id").alias("component_id")))
+
+
+def _mixed_tables(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket, id, component`` of the tables in which documents of different groups meet."""
+    named = stored(met.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                   .select("bucket", "id", F.coalesce("component", "id").alias("component")), "grouped")
+    mixed = stored(named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select("bucket"), "mixed-buckets")
+    return stored(named.join(mixed, "bucket"), "mixed-tables")
+
+
+def _drawn_pairs(mixed: DataFrame, traits: DataFrame, percent: int, draws: int = DRAWS) -> DataFrame:
+    """Pairs ``(a, b)`` of each document with up to ``draws`` others of other groups that it meets.
+
+    In every draw a table offers the member that meets most documents, and a document takes
+    the best offer, so there are at most ``draws`` comparisons per document.  From the second
+    draw on, up to half of what a member meets is left out at random, so others get their turn.
+    """
+    sizes = mixed.groupBy("bucket").agg(F.count("*").alias("size"))
+    known = stored(mixed.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("meets")), "met-documents")
+    share = lambda k: 1 - (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(1000)) / 2000 if k else F.lit(0))
+    member = lambda k: F.struct((F.col("meets") * share(k)).alias("meets"), "id", "component")
+    centres = stored(mixed.join(known, "id").groupBy("bucket").agg(*(F.max(member(k)).alias(f"draw_{k}") for k in range(draws))), "drawn-members")
+    other = lambda k: F.when(F.col(f"draw_{k}.component") != F.col("component"), F.col(f"draw_{k}"))
+    chosen = mixed.join(centres, "bucket").groupBy("id").agg(*(F.max(other(k)).alias(f"draw_{k}") for k in range(draws)))
+    pairs = chosen.select("id", F.explode(F.array_distinct(F.array(*(F.col(f"draw_{k}.id") for k in range(draws))))).alias("other")).where("other is not null")
+    right = traits.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("sketch").alias("other_sketch"))
+    near = stored(pairs, "drawn-pairs").join(traits.select("id", "n", "sketch"), "id").join(right, "other").where(_may_be_near(percent))
+    return stored(near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "second-pairs")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +295,8 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75)
     Rows that repeat a ``doc_id`` count as one document, of which one row stays; rows
     without a ``doc_id`` all stay.
     """
-    found = stored(near_duplicates(docs, words, percent).select("doc_id", "kept"), "near-duplicates")
+    with scratch_tables(docs.sparkSession):
+        found = stored(near_duplicates(docs, words, percent).select("doc_id", "kept"), "near-duplicates", keep=True)
     gone = found.where(~F.col("kept")).select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
     repeated = stored(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
