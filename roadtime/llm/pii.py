@@ -43,17 +43,18 @@ SMALL_WORDS = ("The|And|Or|Of|In|On|At|To|For|With|Is|Was|Are|Has|Had|From|By|As
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
 #: A further name, with initials or particles before it.
 FURTHER = rf"[ -](?:\p{{Lu}}\. ?|(?:van|von|der|den|de|da|di|du|del|la) ){{0,3}}(?!(?:{SMALL_WORDS})(?!\p{{L}})){NAME}"
-BEFORE_NAME = rf"(?:(?:(?:{TITLES})\.? )+|{INTRODUCTIONS} )"
+BEFORE_NAME = rf"(?:(?:(?:{TITLES})\.? ){{1,4}}|{INTRODUCTIONS} )"
 #: What counts as personal data, by kind; where two kinds fit, the first one counts.
+#: A group repeats a few times or without going back: otherwise the matcher needs memory for every repetition.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![A-Za-z])(?i:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?[^\s\"']{6,}",
     "key": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36})(?!\w)",
     "card": r"(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)",
     "id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?<![\w\p{{L}}])(?:{BEFORE_NAME}(?:\p{{Lu}}\. ?)*{NAME}(?:{FURTHER}){{0,2}}|(?<!San |Saint |St\. )(?:{GIVEN})(?:{FURTHER}){{1,2}})",
+    "person": rf"(?<![\w\p{{L}}])(?:{BEFORE_NAME}(?:\p{{Lu}}\. ?){{0,4}}{NAME}(?:{FURTHER}){{0,2}}|(?<!San |Saint |St\. )(?:{GIVEN})(?:{FURTHER}){{1,2}})",
 }
 ANY = "|".join(PATTERNS.values())
 #: The kind of a match that only looks like a card; it stays as it is.
@@ -80,10 +81,12 @@ def cipher(value: Column, key: str, alphabets: list[str]) -> Column:
     def turn(state: Column, k: Column) -> Column:
         stream = F.sha2(F.concat(F.lit(key), k.cast("string"), F.lower(state["right"])), 512)
 
-        def move(char: Column, i: Column) -> Column:
-            return _moved(char, F.conv(F.substring(stream, ((i * 3) % 120 + 1).cast("int"), F.lit(4)), 16, 10).cast("int"), alphabets)
+        def moved_by(stream: Column) -> Column:
+            return F.array_join(F.transform(F.split(state["left"], ""), lambda char, i: _moved(
+                char, F.conv(F.substring(stream, ((i * 3) % 120 + 1).cast("int"), F.lit(4)), 16, 10).cast("int"), alphabets)), "")
 
-        moved = F.array_join(F.transform(F.split(state["left"], ""), move), "")
+        # As an element of an array the stream is computed once, not for every letter.
+        moved = F.transform(F.array(stream), moved_by)[0]
         return F.struct(state["right"].alias("left"), moved.alias("right"))
 
     start = F.struct(F.substring(value, F.lit(1), half).alias("left"), F.substring(value, half + 1, F.length(value)).alias("right"))

@@ -78,6 +78,15 @@ def test_personal_data(spark, odd, empty):
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_patterns_that_repeat_a_group(spark):
+    # Made-up texts that repeat what a pattern may repeat.
+    texts = ["x@a" + ".a" * 50_000, "Mr. " * 50_000, "Mr. " + "A. " * 50_000 + "Lee", "Anna" + " van" * 50_000, "Anna" + " Lee" * 50_000,
+             "+1" + " 234" * 50_000, "1." * 50_000, "4111 " * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    done = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert len(done) == len(texts) and not done[0].startswith("x@a.a")
+
+
 def test_spellings_of_one_address_are_one_value(spark):
     # The addresses are made up for this test.
     docs = spark.createDataFrame([(1, "at 192.168.01.10 and 10.0.0.7"), (2, "at 192.168.1.10")], "doc_id long, text string")
