@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from roadtime.llm.common import slices, stored, table
 
 END_ID = 0
+#: The vocabulary's one special token, which a text may hold.
+END_OF_TEXT = "<|endoftext|>"
 Pattern = tuple[tuple[tuple[int, int], ...], int]  # ((length, how many in a row), ...), repeats
 
 
@@ -33,21 +35,21 @@ _encodings: dict[int, tiktoken.Encoding] = {}
 
 
 def encoding(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of these merge ranks, built once per worker; special tokens in a text are ordinary text."""
+    """The tokenizer of these merge ranks, built once per worker; ``END_OF_TEXT`` has the id after the last rank."""
     name = zlib.crc32(ranks.encode())
     if name not in _encodings:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        _encodings[name] = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        _encodings[name] = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
     return _encodings[name]
 
 
 def _pieces(ranks: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        tokenizer = encoding(ranks)
         for batch in slices(batches, 256):
             rows: list[list] = [[], [], [], [], []]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encode(text or ""), END_ID], "<u4").tobytes()
+                ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), END_ID], "<u4").tobytes()
                 total = len(ids) // 4
                 first = total % size or size
                 for k, start in enumerate([0, *range(first, total, size)]):
@@ -146,8 +148,7 @@ def best_fit(counts: np.ndarray) -> list[Pattern]:
 def plan_packing(counts: np.ndarray) -> list[Pattern]:
     """Patterns and repeats that hold exactly ``counts[length]`` pieces of each length.
 
-    Fitted patterns are rounded down to what is there and the rest is packed best fit
-    first; if best fit alone needs fewer sequences, its plan is returned.
+    Fitted patterns are rounded down to what is there and the rest is packed best fit first.
     """
     left, planned = counts.copy(), []
     left[0] = 0
@@ -162,8 +163,7 @@ def plan_packing(counts: np.ndarray) -> list[Pattern]:
             if number:
                 left[lengths] -= number * each
                 planned.append((tuple(zip(lengths.tolist(), each.tolist(), strict=True)), number))
-    fitted, plain = planned + best_fit(left), best_fit(counts)
-    return min(fitted, plain, key=lambda plan: sum(n for _, n in plan))
+    return planned + best_fit(left)
 
 
 def _places(plan: list[Pattern]) -> np.ndarray:
