@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StructType
 
 from roadtime.llm.common import stored
 
@@ -85,7 +86,8 @@ def reshard(layout: DataFrame, shards: int, new_folder: str) -> Resharded:
     below ``new_folder``, which must not exist; no file is changed or removed.
 
     ``assigned`` has ``doc_id, size, text_crc32, shard, slot``; slots number a shard's
-    documents from 0.  Null texts weigh 1; repeated rows are documents of their own.
+    documents from 0.  Null texts weigh 1; repeated rows are documents of their own.  An
+    empty table gives no rows and no files.
     """
     row = layout.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
                         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.col("shard").cast("int").alias("old"),
@@ -116,7 +118,7 @@ def reshard(layout: DataFrame, shards: int, new_folder: str) -> Resharded:
     return Resharded(assigned, files.join(affected, "file", "left_anti").select("file", "old"), new_folder)
 
 
-def even_shards(spark: SparkSession, layout: str, new_folder: str, shards: int = 8) -> DataFrame:
-    """Documents of a sharded folder after their shards were made equal in bytes."""
-    done = reshard(spark.read.parquet(layout), shards, new_folder).assigned
+def even_shards(spark: SparkSession, layout: str, schema: StructType, new_folder: str, shards: int = 8) -> DataFrame:
+    """Documents of a sharded folder after their shards were made equal in bytes; a folder without files gives no rows."""
+    done = reshard(spark.read.schema(schema).parquet(layout), shards, new_folder).assigned
     return done.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import os
 import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadtime.llm.packing import pack, plan_packing, vocabulary
-from roadtime.llm.sharding import cheapest_transfers, reshard
+from roadtime.llm.sharding import cheapest_transfers, even_shards, reshard
 from roadtime.llm.warc import read_warc, salvage, write_warc
 
 
@@ -40,11 +41,17 @@ def test_packed_pieces_are_whole_and_gapless(spark, odd, empty):
         found = sorted((r for r in rows if r.doc_id == doc.doc_id), key=lambda r: r.piece)
         assert sum(r.length for r in found) == len(ids) and all(r.length == 256 for r in found[1:])
         for r in found:
-            import zlib
             assert r.ids_crc32 == zlib.crc32(np.array(ids[r.start:r.start + r.length], "<u4").tobytes())
     assert pack(empty, vocabulary()).count() == 0
 
 
+def test_special_tokens_in_a_text_have_their_ids(spark):
+    text = "a <|endoftext|> b<|endoftext|><|endof"
+    ids = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    row, = pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary()).collect()
+    assert 50256 in ids and (row.length, row.ids_crc32) == (len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4").tobytes()))
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/\r\n", "<p>é</p>"), (3, None, None), (4, "u", ""), (5, "u", "WARC/1.1\r\nWARC-Type: x\r\n\r\n"), (None, "n", "none")]
     path = tempfile.mkdtemp(prefix="run-") + "/warc"
@@ -142,3 +149,10 @@ def test_resharding_moves_empty_texts_at_the_end(spark, shards):
         assert sorted(r.slot for r in plan if r.shard == k) == list(range(sum(r.shard == k for r in plan)))
     moved = [r.doc_id for r in spark.read.parquet(f"{folder}/new").collect()]
     assert len(moved) == len(set(moved)) and {r.shard for r in plan} == set(range(shards))
+
+
+def test_resharding_an_empty_table(spark, empty):
+    folder = tempfile.mkdtemp(prefix="run-")
+    dealt = empty.withColumn("shard", F.lit(0))
+    dealt.write.partitionBy("shard").parquet(f"{folder}/old")
+    assert even_shards(spark, f"{folder}/old", dealt.schema, f"{folder}/new").collect() == []
