@@ -18,7 +18,7 @@ from roadtime.operators.argmax import hardest_brake, with_brake_factor
 from roadtime.operators.join import interval_join
 from roadtime.operators.projection import project_essential, strong_brake_filter
 from roadtime.operators.windows import closed_windows, sliding_avg_speed, window_stamps
-from roadtime.plans import alerts, disorder, incidents, lines, revisions
+from roadtime.plans import alerts, disorder, incidents, jams, lines, revisions, summaries
 from roadtime.session import scratch_path
 from roadtime.sinks.trace import TraceRun, read_trace_lines, read_trace_run
 from roadtime.sources.lines import lines_from_tables, number_lines, read_report_text, scan_reports, validate_reports
@@ -261,3 +261,15 @@ def average_revisions(spark: SparkSession, data_dir: str, folder: str | None = N
     folder = folder or scratch_path(spark, "average-revisions")
     revisions.load_all_hours(position_reports(spark, data_dir), folder)
     return revisions.revision_log(spark, folder)
+
+
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow traffic as connected stretches of road and time."""
+    return jams.traffic_jams(position_reports(spark, data_dir))
+
+
+def feed_spans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Lateness and distinct vehicles of the last 1, 3 and 24 hours; the hourly summaries are kept in ``folder``."""
+    folder = folder or scratch_path(spark, "hour-summaries")
+    summaries.store_summaries(summaries.summarize_hours(position_reports(spark, data_dir)), folder)
+    return summaries.feed_spans(spark, folder)
