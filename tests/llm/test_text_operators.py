@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from roadtime.llm.decontamination import SCHEMA, _scan, benchmark_hits, contaminated, item_windows
 from roadtime.llm.pii import collisions, replace_personal_data, with_surrogates
 from roadtime.llm.suffix_dedup import without_repeated_strings
-from roadtime.llm.token_counts import SPACE, token_counts
+from roadtime.llm.token_counts import LONG, SPACE, WordTrie, piece_scores, token_counts
 from roadtime.llm.toxicity import fit_toxicity
 
 
@@ -166,3 +166,13 @@ def test_token_counts_equal_best_split(spark, odd, empty):
     rows = {r.doc_id: r for r in token_counts(odd, scores).collect()}
     assert rows[1].n_tokens == rows[2].n_tokens == rows[3].n_tokens == 0 and rows[6].n_words == 60_000
     assert token_counts(empty, scores).count() == 0
+
+
+def test_long_words_have_the_same_tokens_in_stretches():
+    rnd = random.Random(7)
+    word = "".join(rnd.choices("theinrsé漢🙂", k=3 * LONG + 17))
+    trie = WordTrie(piece_scores())
+    for length in (LONG, LONG + 1, 2 * LONG - 1, 2 * LONG, len(word)):
+        best, fewest = [0.0], [0]
+        trie._extend(SPACE + word[:length], 0, best, fewest)
+        assert trie.tokens([[word[:length]], [], [word[:length], "the"]]) == [fewest[-1], 0, fewest[-1] + trie.tokens([["the"]])[0]]
