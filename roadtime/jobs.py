@@ -18,7 +18,7 @@ from roadtime.operators.argmax import hardest_brake, with_brake_factor
 from roadtime.operators.join import interval_join
 from roadtime.operators.projection import project_essential, strong_brake_filter
 from roadtime.operators.windows import closed_windows, sliding_avg_speed, window_stamps
-from roadtime.plans import alerts, disorder, incidents, jams, lines, revisions, summaries
+from roadtime.plans import alerts, delays, disorder, gateways, incidents, jams, lines, revisions, summaries
 from roadtime.session import scratch_path
 from roadtime.sinks.trace import TraceRun, read_trace_lines, read_trace_run
 from roadtime.sources.lines import lines_from_tables, number_lines, read_report_text, scan_reports, validate_reports
@@ -234,6 +234,17 @@ def lateness_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return disorder.lateness_quantiles_exact(position_reports(spark, data_dir))
 
 
+def delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts missed, false and held back for each time a stream could wait for late reports."""
+    return delays.delay_tradeoff(position_reports(spark, data_dir))
+
+
+def gateway_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each delivered file, the gateway that holds event time back and the late lines it saves."""
+    return gateways.gateway_watermarks(spark.read.parquet(f"{data_dir}/report_lines.parquet"),
+                                       spark.read.parquet(f"{data_dir}/line_files.parquet"))
+
+
 # --- incidents, warnings and corrections -----------------------------------------------
 
 def brake_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

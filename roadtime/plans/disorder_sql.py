@@ -129,3 +129,39 @@ FROM (SELECT lateness_s, sum(n) OVER (ORDER BY lateness_s) AS cum, sum(n) OVER (
 WHERE cum >= ceil(q * total)
 GROUP BY q
 """)
+
+DELAY_TRADEOFF_SQL = "WITH " + AUDIT_CTE.strip() + ",\n" + REPORTS_CTE.strip() + """,
+delays AS (SELECT unnest([0, 1, 5, 30, 60, 120, 300, 600, 1800, 3600])::BIGINT AS delay_s),
+windows AS (
+  SELECT * FROM (SELECT a.*, time_s - (((time_s % 60) + 60) % 60) + 150 - 60 * k AS end_s
+                 FROM audited a, range(3) g(k) WHERE speed IS NOT NULL)
+  WHERE time_s < end_s
+),
+means AS (
+  SELECT delay_s, end_s, vid, (sum(speed)::FLOAT / count(*)::FLOAT)::FLOAT AS avg_speed
+  FROM windows, delays WHERE prior_max IS NULL OR end_s > prior_max - delay_s GROUP BY ALL
+),
+issued AS (
+  SELECT m.delay_s, m.end_s, r.time_s, r.vid, r.speed, r.arrival_ts
+  FROM means m JOIN audited r ON m.vid = r.vid AND r.time_s >= m.end_s AND r.time_s < m.end_s + 60
+  WHERE m.avg_speed > 20 AND r.speed < 10 AND NOT coalesce(r.time_s < r.prior_max - m.delay_s, false)
+),
+closings AS (
+  SELECT i.delay_s, i.end_s, min(p.arrival_ts) AS closes
+  FROM (SELECT DISTINCT delay_s, end_s FROM issued) i JOIN position_reports p ON p.time_s >= i.end_s + i.delay_s
+  GROUP BY ALL
+),
+waits AS (
+  SELECT delay_s, count(*) AS alerts, avg(greatest(epoch_us(closes) - epoch_us(arrival_ts), 0)) FILTER (WHERE closes IS NOT NULL) / 1e6 AS mean_wait_s
+  FROM issued LEFT JOIN closings USING (delay_s, end_s) GROUP BY delay_s
+),
+alike AS (
+  SELECT delay_s, time_s, vid, speed, sum(n) AS n, sum(m) AS m
+  FROM (SELECT delay_s, time_s, vid, speed, 1 AS n, 0 AS m FROM alerts, delays
+        UNION ALL SELECT delay_s, time_s, vid, speed, 0, 1 FROM issued)
+  GROUP BY ALL
+),
+differences AS (SELECT delay_s, sum(greatest(n - m, 0)) AS missed, sum(greatest(m - n, 0)) AS false_alerts FROM alike GROUP BY delay_s)
+SELECT delay_s, coalesce(alerts, 0) AS alerts, coalesce(missed, 0)::BIGINT AS missed, coalesce(false_alerts, 0)::BIGINT AS false_alerts, mean_wait_s
+FROM delays LEFT JOIN waits USING (delay_s) LEFT JOIN differences USING (delay_s)
+"""

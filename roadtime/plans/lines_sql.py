@@ -92,3 +92,23 @@ SELECT 'alert', concat('timestamp: ', time_s * 1000, ' -- Joined{time_s=', time_
 """
 
 STREAM_TRACES_SQL = _FROM_LINES + HARDEST_BRAKE_TRACES
+
+GATEWAY_WATERMARKS_SQL = "WITH " + PARSED_CTE.strip() + """,
+valid AS (SELECT file_id, time_s FROM parsed WHERE is_valid),
+ordered AS (SELECT *, row_number() OVER (ORDER BY modified_ts, file_id) AS n FROM line_files),
+tops AS (SELECT n, gateway, max(time_s) AS top_s FROM ordered JOIN valid USING (file_id) GROUP BY ALL),
+clocks AS (
+  SELECT f.n, g.gateway, max(t.top_s) AS clock_s
+  FROM ordered f CROSS JOIN (SELECT DISTINCT gateway FROM line_files) g LEFT JOIN tops t ON t.gateway = g.gateway AND t.n <= f.n
+  GROUP BY ALL
+),
+states AS (
+  SELECT n, max(clock_s) AS highest_s, CASE WHEN count(clock_s) = count(*) THEN min(clock_s) END AS watermark_s,
+         CASE WHEN count(clock_s) = count(*) THEN first(gateway ORDER BY clock_s, gateway) END AS held_by
+  FROM clocks GROUP BY n
+)
+SELECT f.file_id, f.gateway, s.watermark_s, s.held_by, s.highest_s - s.watermark_s AS lag_s,
+       count(*) FILTER (WHERE v.time_s < b.watermark_s) AS late_lines, count(*) FILTER (WHERE v.time_s < b.highest_s) AS late_lines_single
+FROM ordered f JOIN states s USING (n) LEFT JOIN states b ON b.n = f.n - 1 LEFT JOIN valid v ON v.file_id = f.file_id
+GROUP BY ALL
+"""

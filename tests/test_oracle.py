@@ -40,6 +40,8 @@ CASES = {
     "lost_brake_alerts": (jobs.lost_brake_alerts, D.LOST_BRAKE_ALERTS_SQL),
     "alerts_per_segment": (jobs.alerts_per_segment, A.ALERTS_PER_SEGMENT_SQL),
     "lateness_quantiles_exact": (jobs.lateness_quantiles_exact, D.LATENESS_QUANTILES_EXACT_SQL),
+    "delay_tradeoff": (jobs.delay_tradeoff, D.DELAY_TRADEOFF_SQL),
+    "gateway_watermarks": (jobs.gateway_watermarks, L.GATEWAY_WATERMARKS_SQL),
     "brake_incidents": (jobs.brake_incidents, I.BRAKE_INCIDENTS_SQL),
     "brake_warnings": (jobs.brake_warnings, I.BRAKE_WARNINGS_SQL),
     "conflicting_vehicles": (jobs.conflicting_vehicles, I.CONFLICTING_VEHICLES_SQL),
