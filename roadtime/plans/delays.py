@@ -50,6 +50,8 @@ def _closings(reports: DataFrame, ends: DataFrame, delays: Sequence[int], bucket
     moments = ends.distinct().select("end_s", F.posexplode(F.array(*[F.col("end_s") + F.lit(d) for d in delays])).alias("k", "time_s"))
     first = reports.groupBy("time_s").agg(F.min(F.unix_micros("arrival_ts")).alias("first_us"))
     seconds = first.unionByName(moments.select("time_s").distinct(), allowMissingColumns=True).groupBy("time_s").agg(F.min("first_us").alias("first_us"))
+    # One row per second, stored: finding the ranges and the minima would read all reports again.
+    seconds = write_table(seconds, scratch_path(reports.sparkSession, "first-arrivals"))
     seconds = extreme_beside(in_ranges(seconds, F.col("time_s").cast("double"), buckets), F.min, "first_us", "later_us", ("time_s",), after=True)
     closed = moments.join(seconds.select("time_s", F.least("first_us", "later_us").alias("closes_us")), "time_s")
     return closed.groupBy("end_s").agg(F.array(*[F.max(F.when(F.col("k") == k, F.col("closes_us"))) for k in range(len(delays))]).alias("closes"))
