@@ -9,8 +9,7 @@ from roadtime.functions.time import event_time
 from roadtime.operators.argmax import with_brake_factor
 from roadtime.operators.projection import strong_brake_filter
 from roadtime.plans.incidents import INCIDENT_GAP_S
-from roadtime.schema import JOIN_UPPER_S
-from roadtime.streaming.jobs import ORIGIN_S, WATERMARK_DELAY, stream_interval_join, stream_sliding_avg
+from roadtime.streaming.jobs import ORIGIN_S, WATERMARK_DELAY, stream_interval_join, stream_sliding_avg, with_join_keys
 
 DISORDER_S = 60
 
@@ -43,8 +42,5 @@ def unjudged_reports(reports: DataFrame, salts: int = 1) -> DataFrame:
     ``salts`` deals a vehicle's reports to that many join keys, as in the alert job.
     """
     known = reports.select("report_id", "time_s", "vid", "speed", event_time("time_s", ORIGIN_S).alias("event_time")).withWatermark("event_time", WATERMARK_DELAY)
-    averages = stream_sliding_avg(known).select(F.col("vid").alias("judged"), "avg_time", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("judged_salt"))
-    measured = known.where(F.col("speed").isNotNull()).withColumn("salt", F.pmod(F.xxhash64("time_s"), F.lit(salts)).cast("int"))
-    recent = ((F.col("vid") == F.col("judged")) & (F.col("salt") == F.col("judged_salt")) & (F.col("event_time") >= F.col("avg_time"))
-              & (F.col("event_time") <= F.col("avg_time") + F.expr(f"INTERVAL {JOIN_UPPER_S} SECONDS")))
-    return measured.join(averages, recent, "left_outer").where(F.col("judged").isNull()).select("report_id", "time_s", "vid", "speed")
+    averages, measured, recent = with_join_keys(stream_sliding_avg(known).select("vid", "avg_time"), known.where(F.col("speed").isNotNull()), salts=salts)
+    return measured.join(averages, recent, "left_outer").where(F.col("_avid").isNull()).select("report_id", "time_s", "vid", "speed")

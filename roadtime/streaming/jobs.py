@@ -16,7 +16,7 @@ Stages, each with state bounded by the watermark:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,24 +47,43 @@ def stream_sliding_avg(ess: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int =
                       "avg_speed", F.window_time("window").alias("avg_time"))
 
 
-def stream_interval_join(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LOWER_S,
-                         upper_s: int = JOIN_UPPER_S, salts: int = 1) -> DataFrame:
-    """Averages joined to the same vehicle's reports ``lower_s`` to ``upper_s`` later.
+def with_join_keys(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LOWER_S, upper_s: int = JOIN_UPPER_S,
+                   salts: int = 1) -> tuple[DataFrame, DataFrame, Column]:
+    """Averages and reports with the keys on which they can meet, and the condition of their join.
 
-    The average's event time is its window end minus 1 µs, which selects the same
-    whole-second reports as the end minus 1 ms stamp.  The joined row keeps the
-    report's event time.
+    Time is cut into cells as long as the join interval, so a report is compared with the
+    averages of its vehicle in one cell instead of all that the state holds.  A report is
+    in one cell; an average is repeated for each cell that its interval touches, which is
+    one for windows of the default size and slide.  Reports fall on whole seconds.
 
     ``salts`` spreads every vehicle over that many join keys, and so over as many tasks
     and state partitions: reports are dealt by their time and the few averages are
     repeated for each key.  It is fixed for the life of a checkpoint.
     """
-    a = avgs.select(F.col("vid").alias("_avid"), "avg_speed", "avg_time",
-                    F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_avg_salt"))
-    ess = ess.withColumn("_salt", F.pmod(F.xxhash64("time_s"), F.lit(salts)).cast("int"))
-    cond = ((F.col("vid") == F.col("_avid")) & (F.col("_salt") == F.col("_avg_salt"))
+    def cell(second: Column) -> Column:
+        return F.floor((second - F.lit(AVG_SIZE_S)) / F.lit(max(1, upper_s - lower_s)))
+
+    micros = F.unix_micros("avg_time")
+    first, last = F.ceil(micros / F.lit(1_000_000)) + F.lit(lower_s), F.floor(micros / F.lit(1_000_000)) + F.lit(upper_s)
+    a = avgs.withColumnRenamed("vid", "_avid").withColumn("_avg_cell", F.explode(F.sequence(cell(first), cell(F.greatest(first, last)))))
+    a = a.withColumn("_avg_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    ess = (ess.withColumn("_cell", cell(F.unix_seconds("event_time")))
+           .withColumn("_salt", F.pmod(F.xxhash64("time_s"), F.lit(salts)).cast("int")))
+    cond = ((F.col("vid") == F.col("_avid")) & (F.col("_cell") == F.col("_avg_cell")) & (F.col("_salt") == F.col("_avg_salt"))
             & (F.col("event_time") >= F.col("avg_time") + F.expr(f"INTERVAL {lower_s} SECONDS"))
             & (F.col("event_time") <= F.col("avg_time") + F.expr(f"INTERVAL {upper_s} SECONDS")))
+    return a, ess, cond
+
+
+def stream_interval_join(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LOWER_S,
+                         upper_s: int = JOIN_UPPER_S, salts: int = 1) -> DataFrame:
+    """Averages joined to the same vehicle's reports ``lower_s`` to ``upper_s`` later.
+
+    The average's event time is its window end minus 1 µs, which selects the same
+    whole-second reports as the end minus 1 ms stamp.  The joined row keeps the
+    report's event time.  ``salts`` splits busy vehicles (see ``with_join_keys``).
+    """
+    a, ess, cond = with_join_keys(avgs.select("vid", "avg_speed", "avg_time"), ess, lower_s, upper_s, salts)
     return ess.where(F.col("speed").isNotNull()).join(a, cond, "inner").select("time_s", "vid", "speed", "avg_speed", "event_time")
 
 

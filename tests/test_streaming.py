@@ -224,3 +224,21 @@ def test_progress_log_keeps_every_batch(spark, scratch):
         spark.streams.removeListener(log)
     assert len(query.recentProgress) <= 1 and len({r.batch_id for r in got}) >= 4
     assert sum(r.input_rows for r in got) >= table.count()
+
+
+@pytest.mark.parametrize("lower, upper", [(0, 60), (5, 200), (30, 30), (-90, 20)])
+def test_join_keys_hold_every_pair_of_the_interval_once(spark, lower, upper):
+    ends = spark.range(-2, 9).select(F.lit(7).alias("vid"), (F.timestamp_seconds(F.col("id") * 60 + 150) - F.expr("INTERVAL 1 MICROSECOND")).alias("avg_time"))
+    seconds = spark.range(-100, 700).select(F.lit(7).alias("vid"), F.col("id").alias("time_s"), F.timestamp_seconds("id").alias("event_time"))
+    avgs, reports, meet = sj.with_join_keys(ends, seconds, lower, upper, salts=2)
+    got = reports.join(avgs, meet).select("time_s", F.ceil(F.unix_micros("avg_time") / 1_000_000)).collect()
+    # The average's time is a microsecond before its window's end.
+    want = [(t, e) for e in range(30, 631, 60) for t in range(-100, 700) if e + lower <= t < e + upper]
+    assert rows(spark.createDataFrame(got, "t long, e long")) == sorted(want) if want else not got
+
+
+def test_stream_join_compares_reports_with_averages_of_their_time_only(spark):
+    """Keys without a time would meet all averages of the vehicle that the state holds."""
+    ends = spark.range(0, 100).select(F.lit(7).alias("vid"), (F.timestamp_seconds(F.col("id") * 60 + 150) - F.expr("INTERVAL 1 MICROSECOND")).alias("avg_time"))
+    avgs, _, _ = sj.with_join_keys(ends, ends.select("vid", F.lit(0).alias("time_s"), F.col("avg_time").alias("event_time")))
+    assert avgs.count() == 100 and avgs.groupBy("_avid", "_avg_cell", "_avg_salt").count().agg(F.max("count")).first()[0] == 1
