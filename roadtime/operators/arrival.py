@@ -11,7 +11,8 @@ A plain ``Window.orderBy(order)`` would move every row into one task.  Instead:
 2. arrival order is cut into ranges by approximate quantiles of a numeric key
    that never decreases along the order (arrival time with the report id breaking
    ties, so even one instant shared by many reports splits), one range per bucket;
-3. a window partitioned by bucket gives the running maximum inside each range;
+3. a window partitioned by bucket gives the running maximum inside each range, which
+   holds about a million rows at most, however large the table;
 4. the per-bucket maxima form a table with one row per bucket (a bounded, known
    size); its prefix maximum is broadcast back as each bucket's carry-in;
 5. ``prior_max = greatest(carry_in, running maximum before the row)``.
@@ -19,6 +20,7 @@ A plain ``Window.orderBy(order)`` would move every row into one task.  Instead:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -29,9 +31,22 @@ from pyspark.sql import types as T
 from roadtime.schema import ARRIVAL_ORDER
 
 
+#: Rows of a range at most, about; one task sorts a range.
+RANGE_ROWS = 1_000_000
+
+
 def default_buckets(df: DataFrame) -> int:
-    """Two ranges per shuffle partition: the session's width is sized to the data."""
-    return max(8, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Two ranges per shuffle partition, or more where they would grow with a large table."""
+    return max(8, _session_ranges(df), math.ceil(df.count() / RANGE_ROWS))
+
+
+def _session_ranges(df: DataFrame) -> int:
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def own_tasks(df: DataFrame, buckets: int) -> DataFrame:
+    """Give each ``bucket`` a task of its own if there are too many for the session's shuffle width."""
+    return df.repartitionById(buckets, "bucket") if buckets > _session_ranges(df) else df
 
 
 def _numeric_key(df: DataFrame, col: str) -> Column:
@@ -98,12 +113,12 @@ def with_prior_max(positions: DataFrame, order: Sequence[str], time_col: str = "
     boundaries and the per-range maxima: both need only the key and the time, a
     narrow scan with map-side partial aggregation.
     """
-    n = buckets or default_buckets(positions)
+    source = rows if rows is not None else positions
+    n = buckets or default_buckets(source)
     if key is None:
         key = _numeric_key(positions, order[0])
-    source = rows if rows is not None else positions
     splits = range_splits(source, key, n)
-    pos = with_bucket(positions, key, splits)
+    pos = own_tasks(with_bucket(positions, key, splits), n)
     local = Window.partitionBy("bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     pos = pos.withColumn("_local_prior", F.max(time_col).over(local))
     per_bucket = with_bucket(source.select(key.alias("_k"), F.col(time_col).alias("_t")), F.col("_k"), splits)

@@ -83,3 +83,19 @@ def test_one_hot_arrival_instant_is_split(spark):
     assert max(r["count"] for r in buckets) < 1000
     got = {r.report_id: r.prior_max for r in arrival_positions(df, buckets=8).collect()}
     assert got == _brute_prior(rows)
+
+
+def test_ranges_of_a_large_table_stay_small(spark, monkeypatch):
+    """More rows give more tasks, not larger sorts, whatever the session's shuffle width."""
+    from roadtime.operators import arrival
+
+    monkeypatch.setattr(arrival, "RANGE_ROWS", 50)
+    feed = spark.range(3000).select(F.col("id").alias("report_id"), F.timestamp_seconds("id").alias("arrival_ts"), (F.col("id") - F.col("id") % 7 * 3).alias("time_s"), F.lit(1).alias("vid"), F.lit(30).alias("speed"))
+    pos = arrival_positions(feed, fold_copies=False)
+    sizes = [r["count"] for r in pos.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 150
+    best, want = None, {}
+    for i in range(3000):
+        want[i] = best
+        best = i - i % 7 * 3 if best is None else max(best, i - i % 7 * 3)
+    assert {r.report_id: r.prior_max for r in pos.collect()} == want
