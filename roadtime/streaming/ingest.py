@@ -20,32 +20,24 @@ from roadtime.streaming.runner import state_partitions
 from roadtime.streaming.source import relative_paths, text_stream
 
 
-def flag_lines(text: DataFrame, folder: str, line_ids: DataFrame | None = None) -> DataFrame:
-    """Number, locate and check the lines of one micro-batch of ``text_stream`` output.
-
-    ``line_ids`` (``path, line_no, line_id`` with paths relative to ``folder``) is a
-    catalog of line identities to attach.
-    """
+def flag_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Number, locate and check the lines of one micro-batch of ``text_stream`` output."""
     lines = relative_paths(number_lines(text, text), folder)
-    if line_ids is not None:
-        lines = lines.join(line_ids.select("path", "line_no", "line_id"), ["path", "line_no"], "left")
     return parse_lines(lines.drop("_start", "_rid", "modified_ts"))
 
 
 def start_ingest(spark: SparkSession, folder: str, table_path: str, quarantine_path: str,
-                 checkpoint: str, max_files_per_trigger: int = 1, line_ids: DataFrame | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Follow ``folder`` and append typed reports and quarantined lines per micro-batch."""
     stream = text_stream(spark, folder, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         text = batch.withColumn("_rid", F.monotonically_increasing_id()).persist()
         try:
-            flagged = flag_lines(text, folder, line_ids)
-            keep = [c for c in ("line_id", "path", "line_no") if c in flagged.columns]
-            (flagged.where(F.col("is_valid")).select(*keep, "line", *REPORT_FIELDS)
+            flagged = flag_lines(text, folder)
+            (flagged.where(F.col("is_valid")).select("path", "line_no", "line", *REPORT_FIELDS)
              .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
-            (flagged.where(~F.col("is_valid")).select(*keep, "line", "reason")
+            (flagged.where(~F.col("is_valid")).select("path", "line_no", "line", "reason")
              .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
         finally:
             text.unpersist()
@@ -56,8 +48,13 @@ def start_ingest(spark: SparkSession, folder: str, table_path: str, quarantine_p
         return writer.start()
 
 
-def ingested_lines(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
-    """The ingested table and quarantine read back as one flagged table of lines."""
+def ingested_lines(spark: SparkSession, table_path: str, quarantine_path: str, line_ids: DataFrame | None = None) -> DataFrame:
+    """The ingested table and quarantine read back as one flagged table of lines.
+
+    ``line_ids`` (``path, line_no, line_id`` with paths relative to the followed folder) is a
+    catalog of line identities to attach, once for all batches.
+    """
     good = spark.read.parquet(table_path).drop("batch_id").withColumn("is_valid", F.lit(True))
     bad = spark.read.parquet(quarantine_path).drop("batch_id", "reason").withColumn("is_valid", F.lit(False))
-    return good.unionByName(bad, allowMissingColumns=True)
+    lines = good.unionByName(bad, allowMissingColumns=True)
+    return lines if line_ids is None else lines.join(line_ids.select("path", "line_no", "line_id"), ["path", "line_no"], "left")

@@ -86,6 +86,9 @@ def test_ingest_restart_reads_each_file_once(spark, scratch):
     assert got.where(F.col("is_valid")).count() == 3
     bad = {(r.path, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect()}
     assert bad == {("gw/f0.csv", 2, "bad_token"), ("gw/f1.csv", 2, "blank")}
+    ids = spark.createDataFrame([("gw/f0.csv", 1, 10), ("gw/f0.csv", 2, 11), ("gw/f1.csv", 1, 12), ("gw/f1.csv", 2, 13)], "path string, line_no int, line_id long")
+    named = ingest.ingested_lines(spark, table, quarantine, ids)
+    assert {(r.line_id, r.is_valid) for r in named.collect()} == {(10, True), (11, False), (12, True), (13, False), (None, True)}
 
 
 def test_trace_tap_keeps_its_run_across_restarts(spark, scratch):
