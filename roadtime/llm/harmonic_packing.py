@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,18 @@ from roadtime.llm.common import slices, table
 
 END_ID = 2
 COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-#: Words between Unicode white space, which this vocabulary drops before it merges anything.
-WORDS = re.compile(r"[^ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: White space in this vocabulary, which it drops before it merges anything.
+SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORDS = re.compile(f"[^{SPACE}]+")
+#: Parts of words that are merged on their own: letters, one digit, or signs.  Where characters
+#: outside Latin-1 or combining marks make that unsure, the rest of the word stays whole.
+PARTS = re.compile(
+    r"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?=[\x00-@\[-`{-\x7f]|\Z)"
+    r"|[0-9](?=[\x00-\x7f]|\Z)"
+    r"|[!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*+(?=[ \t-\r0-9a-zA-ZÀ-ÖØ-öø-ÿ]|\Z)"
+    f"|[^{SPACE}]+")
+#: A capital with one of these may compose differently from its small letter.
+COMBINING = re.compile("[\u0300-\u036f]")
 #: Stands between words that are encoded together.
 MARK = "\0"
 
@@ -34,11 +45,13 @@ MARK = "\0"
 class WordIds:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    White space always separates tokens, so a text's ids are those of its words, and
-    a word is encoded once as long as the cache holds it.  ``characters`` bounds the cache.
+    Merges never cross white space, nor the border between letters, digits and signs, so
+    a text's ids are those of such parts.  Case makes no difference.  A part is encoded
+    once as long as the cache holds it; there are far fewer parts than words with their
+    punctuation.  ``characters`` bounds the cache.
     """
 
-    def __init__(self, path: str, characters: int = 12_000_000):
+    def __init__(self, path: str, characters: int = 24_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.mark, = self._encode(MARK)
@@ -48,6 +61,16 @@ class WordIds:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    @staticmethod
+    def _parts(text: str) -> list[str]:
+        if "<|" in text:  # may begin a special token, which counts as written
+            return WORDS.findall(text)
+        if text.isascii():
+            text = text.lower()
+        elif not COMBINING.search(text):
+            text = text.encode().lower().decode()  # A to Z only
+        return PARTS.findall(text)
+
     def _learn(self, words: list[str]) -> None:
         ids = self._encode(f" {MARK} ".join(words))
         cuts = np.flatnonzero(ids == self.mark)
@@ -58,8 +81,8 @@ class WordIds:
     def __call__(self, text: str) -> bytes:
         if self.held > self.limit:
             self.known, self.held = {}, 0
-        words, known = WORDS.findall(text), self.known
-        new = {word for word in words if word not in known}
+        words, known = self._parts(text), self.known
+        new = set(words).difference(known)
         rare = {word: self._encode(word).tobytes() for word in new if len(word) > 64 or MARK in word}
         new = [word for word in new if word not in rare]
         for at in range(0, len(new), 4096):
@@ -69,6 +92,12 @@ class WordIds:
         return b"".join(map(known.__getitem__, words))
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """The vocabulary of a file, built once per worker, so a task starts with what earlier ones have encoded."""
+    return WordIds(path)
+
+
 class Packer:
     """Fills sequences of ``size`` tokens with documents and collects one row per piece."""
 
@@ -135,7 +164,7 @@ def _packed(path: str, size: int):
     schema = pa.schema([(column.split()[0], pa.int64()) for column in COLUMNS.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordIds(path), np.array([END_ID], "<u4").tobytes()
+        encode, end = word_ids(path), np.array([END_ID], "<u4").tobytes()
         packer = Packer(size, TaskContext.get().partitionId() << 40)
 
         def written() -> pa.RecordBatch:

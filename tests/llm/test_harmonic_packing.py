@@ -48,6 +48,20 @@ def test_words_have_the_ids_of_the_whole_text():
     assert all(encode(t) == ids[:-1].tobytes() for t, ids in zip(texts, whole_ids(texts), strict=True))
 
 
+def test_parts_of_words_have_the_ids_of_the_whole_text():
+    rng = random.Random(6)
+    parts = ["Road", "time", "É", "ß", "'s", "'", "'LL", "T\u0308", "H", "\u0331", "<", "|", "<|endoftext|>", "<|EndOfText|>", "=", "\u0338", ".", ",\"", "7", "42", "½", "µ", "Ω", "\x01", "\xa0", " ", "\n", "—", "_", "\u0e33", "\u1161"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(6000)]
+    encode = WordIds(FILE)
+    assert all(encode(t) == ids[:-1].tobytes() for t, ids in zip(texts, whole_ids(texts), strict=True))
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation():
+    encode = WordIds(FILE)
+    encode("Road, road. (ROAD) road's")
+    assert set(encode.known) == {"road", ",", ".", "(", ")", "'s"}
+
+
 def test_class_members_share_a_sequence():
     packer = Packer(16, 0)
     for doc, length in enumerate([9, 5, 5, 4, 5, 16, 20, 3]):
