@@ -9,7 +9,7 @@ from roadtime.functions.time import event_time
 from roadtime.operators.argmax import with_brake_factor
 from roadtime.operators.projection import strong_brake_filter
 from roadtime.plans.incidents import INCIDENT_GAP_S
-from roadtime.streaming.jobs import ORIGIN_S, WATERMARK_DELAY, stream_interval_join, stream_sliding_avg, with_join_keys
+from roadtime.streaming.jobs import ORIGIN_S, WATERMARK_DELAY, stream_interval_join, stream_sliding_avg, with_recent_average
 
 DISORDER_S = 60
 
@@ -37,10 +37,10 @@ def live_incidents(reports: DataFrame, disorder_s: int = DISORDER_S, gap_s: int
 def unjudged_reports(reports: DataFrame, salts: int = 1) -> DataFrame:
     """Reports whose vehicle has no recent average: ``report_id, time_s, vid, speed``.
 
-    The vehicle is new on the road or was silent, so the alert job can't judge it.  An outer
-    join emits a report once the watermark shows that no average can come for it any more.
+    The vehicle is new on the road or was silent, so the alert job can't judge it.  A report
+    is emitted once the watermark shows that no average can come for it any more.
     ``salts`` deals a vehicle's reports to that many join keys, as in the alert job.
     """
     known = reports.select("report_id", "time_s", "vid", "speed", event_time("time_s", ORIGIN_S).alias("event_time")).withWatermark("event_time", WATERMARK_DELAY)
-    averages, measured, recent = with_join_keys(stream_sliding_avg(known).select("vid", "avg_time"), known.where(F.col("speed").isNotNull()), salts=salts)
-    return measured.join(averages, recent, "left_outer").where(F.col("_avid").isNull()).select("report_id", "time_s", "vid", "speed")
+    judged = with_recent_average(stream_sliding_avg(known), known, salts=salts)
+    return judged.where(F.col("avg_speed").isNull()).select("report_id", "time_s", "vid", "speed")

@@ -87,6 +87,29 @@ def stream_interval_join(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LO
     return ess.where(F.col("speed").isNotNull()).join(a, cond, "inner").select("time_s", "vid", "speed", "avg_speed", "event_time")
 
 
+def with_recent_average(avgs: DataFrame, ess: DataFrame, salts: int = 1) -> DataFrame:
+    """Every measured report with ``avg_speed`` of its vehicle's window that closed in the minute before, or null.
+
+    The minute that starts with a window's end holds one average of a vehicle and all reports
+    that it is for, so one aggregation brings them together.  Its state has a row per vehicle and
+    minute, where a join of two streams stores and removes every row of both.  Reports come out
+    when their minute is over, too late for another stage that works with event time.
+
+    ``salts`` splits busy vehicles (see ``with_join_keys``).
+    """
+    report = F.struct(*(c for c in ess.columns if c != "vid")).alias("report")
+    salt = F.pmod(F.xxhash64("time_s"), F.lit(salts)).cast("int").alias("_salt")
+    reports = ess.where(F.col("speed").isNotNull()).select("event_time", "vid", salt, report)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
+    avgs = avgs.select(F.col("avg_time").alias("event_time"), "vid", every_salt, "avg_speed")
+    # An average is stamped one microsecond before the end of its window.
+    offset_us = AVG_SIZE_S % AVG_SLIDE_S * 1_000_000 - 1
+    minute = F.window("event_time", f"{AVG_SLIDE_S} seconds", startTime=f"{offset_us} microseconds")
+    met = reports.unionByName(avgs, allowMissingColumns=True).groupBy(minute, "vid", "_salt").agg(
+        F.collect_list("report").alias("reports"), F.max("avg_speed").alias("avg_speed"))
+    return met.select("vid", "avg_speed", F.explode("reports").alias("report")).select("report.*", "vid", "avg_speed")
+
+
 def stream_hardest_brake(alerts: DataFrame, period_s: int = PERIOD_S, origin_s: int = ORIGIN_S) -> DataFrame:
     """Per period, the alert with the largest brake factor, emitted once the period closes."""
     c = F.struct((-brake_factor("avg_speed", "speed")).alias("neg"), F.col("time_s"), F.col("vid"))

@@ -12,13 +12,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False):
+def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False, count_state: bool = False):
     """Temporarily set what a new streaming query records in its checkpoint.
 
     The shuffle width (``n``), the state store and the watermark policy are fixed
     for the life of a checkpoint, so they are chosen at first start.  ``rocksdb`` keeps window and
     join state in RocksDB on local disk instead of the executor heap, which is what
-    large per-vehicle state needs.
+    large per-vehicle state needs.  It looks up every row before a write to count what it holds,
+    which takes a tenth of a query's time, so only ``count_state`` has it do so.
     """
     # Every branch of the braking chain reads one source under one watermark
     # definition, and Catalyst may push a filter (``speed < 10``) below the watermark
@@ -30,6 +31,7 @@ def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False):
         settings["spark.sql.shuffle.partitions"] = str(n)
     if rocksdb:
         settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        settings["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = str(count_state).lower()
     old = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -45,18 +47,19 @@ def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False):
 
 def start_to_files(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet",
                    available_now: bool = True, partitions: int | None = None,
-                   query_name: str | None = None, rocksdb: bool = True) -> StreamingQuery:
+                   query_name: str | None = None, rocksdb: bool = True, count_state: bool = False) -> StreamingQuery:
     """Append a stream to a file sink; the sink's log and the checkpoint make it exactly-once.
 
     ``available_now`` processes what is there and stops, so a scheduled job can be
-    rerun on the same checkpoint to pick up only new files.
+    rerun on the same checkpoint to pick up only new files.  ``count_state`` has its progress
+    tell how many rows its state holds.
     """
     writer = (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
               .option("path", sink_path))
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    with state_partitions(df.sparkSession, partitions, rocksdb):
+    with state_partitions(df.sparkSession, partitions, rocksdb, count_state):
         return writer.start()
 
 

@@ -46,3 +46,15 @@ def test_reports_without_a_recent_average(spark, scratch, salts):
         [(10, 2000, -1, 0)],
     ]
     assert stream_rows(spark, scratch, batches, unjudged_reports, salts) == [(1, 0, 1, 50), (2, 29, 1, 50), (7, 100, 2, 9), (8, 700, 1, 20), (8, 700, 1, 20)]
+
+
+def test_reports_of_a_minute_share_one_row_of_state(spark, scratch):
+    reports = spark.createDataFrame([(n, n % 60, 1, 50) for n in range(600)] + [(600, 2000, -1, 0)], SCHEMA)
+    reports.coalesce(1).write.parquet(f"{scratch}/in")
+    stream = unjudged_reports(typed_report_stream(spark, f"{scratch}/in", reports.schema))
+    query = start_to_files(stream, f"{scratch}/out", f"{scratch}/checkpoint", partitions=2, count_state=True)
+    run_to_end(query)
+    held = [sum(operator.numRowsTotal for operator in p.stateOperators) for p in query.recentProgress]
+    assert 0 < max(held) < 20
+    # The first window ends at 30, and the reports from then on have its average.
+    assert spark.read.parquet(f"{scratch}/out").count() == 300
