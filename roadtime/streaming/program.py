@@ -37,8 +37,11 @@ def start_program(spark: SparkSession, folder: str, output: str, checkpoint: str
     """
     parsed = parse_lines(text_stream(spark, folder, max_files_per_trigger))
     essential = jobs.watermarked(valid_reports(parsed))
-    joined = jobs.stream_interval_join(jobs.stream_sliding_avg(essential), essential, salts=salts)
-    stages = {"join": joined, "hardest": jobs.stream_hardest_brake(strong_brake_filter(joined))}
+    averages = jobs.stream_sliding_avg(essential)
+    # Only few reports can win a period; the trace of all of them needs a join with less state.
+    traced = jobs.with_recent_average(averages, essential, salts=salts).where(F.col("avg_speed").isNotNull())
+    joined = jobs.stream_interval_join(averages, essential, salts=salts)
+    stages = {"join": traced, "hardest": jobs.stream_hardest_brake(strong_brake_filter(joined))}
     started = [start_to_files(quarantine(parsed), f"{output}/quarantine", f"{checkpoint}/quarantine", fmt="json", available_now=available_now)]
     for tap, rows in stages.items():
         label, fields, event_ms = TAPS[tap]
