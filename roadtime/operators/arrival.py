@@ -49,6 +49,12 @@ def own_tasks(df: DataFrame, buckets: int) -> DataFrame:
     return df.repartitionById(buckets, "bucket") if buckets > _session_ranges(df) else df
 
 
+def wide_shuffle(df: DataFrame) -> int | None:
+    """Tasks for a shuffle of a large table's rows, a million in each; None if the session's width does."""
+    tasks = math.ceil(df.count() / RANGE_ROWS)
+    return tasks if 2 * tasks > _session_ranges(df) else None
+
+
 def _numeric_key(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

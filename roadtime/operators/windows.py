@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadtime.functions.speed import mean_speed
@@ -16,6 +16,12 @@ def with_window_ends(df: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = AVG
     return df.withColumn(out_col, F.explode(sliding_window_ends(F.col(time_col), size_s, slide_s)))
 
 
+def by_window(rows: DataFrame, tasks: int | None = None) -> GroupedData:
+    """Rows of ``with_window_ends`` grouped by window and vehicle, in ``tasks`` tasks if given."""
+    rows = rows.repartition(tasks, "end_s", "vid") if tasks else rows
+    return rows.groupBy("end_s", "vid")
+
+
 def window_stamps(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = AVG_SLIDE_S,
                   id_col: str = "report_id") -> DataFrame:
     """``id_col`` and ``window_ts_ms`` for every window containing each row (all rows kept)."""
@@ -24,17 +30,18 @@ def window_stamps(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = A
 
 
 def sliding_avg_speed(essential: DataFrame, size_s: int = AVG_SIZE_S, slide_s: int = AVG_SLIDE_S,
-                      weight: str | None = None) -> DataFrame:
+                      weight: str | None = None, tasks: int | None = None) -> DataFrame:
     """Unweighted mean speed per vehicle and sliding window ``[k*slide, k*slide + size)``.
 
     Null speeds are ignored; windows without reports emit nothing.  Each report is
     expanded to its two or three windows and the (window, vehicle) groups are summed
     with map-side partial aggregation, so a busy vehicle is pre-aggregated per task
     before the shuffle.  ``weight`` names a copy-count column for folded input.
+    ``tasks`` spreads the groups of a large table over more tasks than the session's shuffles have.
     """
     cols = ["time_s", "vid", "speed"] + ([weight] if weight else [])
     rows = with_window_ends(essential.select(*cols).where(F.col("speed").isNotNull()), size_s, slide_s)
-    avgs = rows.groupBy("end_s", "vid").agg(mean_speed("speed", weight).alias("avg_speed"))
+    avgs = by_window(rows, tasks).agg(mean_speed("speed", weight).alias("avg_speed"))
     return avgs.select(stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed")
 
 

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from roadtime.functions.speed import mean_speed
 from roadtime.functions.time import stamp_ms
 from roadtime.operators.argmax import hardest_brake
-from roadtime.operators.arrival import arrival_positions, is_late, lateness
+from roadtime.operators.arrival import arrival_positions, is_late, lateness, wide_shuffle
 from roadtime.operators.join import interval_join
 from roadtime.operators.projection import strong_brake_filter
 from roadtime.operators.replicate import expand_copies
-from roadtime.operators.windows import sliding_avg_speed, with_window_ends
+from roadtime.operators.windows import by_window, sliding_avg_speed, with_window_ends
 from roadtime.schema import AVG_ABOVE, AVG_SIZE_S, AVG_SLIDE_S, SPEED_BELOW
 from roadtime.session import materialize
 
@@ -65,7 +65,7 @@ def bounded_delay_avg(reports: DataFrame, delay_s: int = 60, size_s: int = AVG_S
     """
     pos = positions if positions is not None else report_positions(reports, buckets)
     counted = _counted_rows(pos, delay_s, size_s, slide_s)
-    avgs = counted.groupBy("end_s", "vid").agg(mean_speed("speed", "copies").alias("avg_speed"))
+    avgs = by_window(counted, wide_shuffle(reports)).agg(mean_speed("speed", "copies").alias("avg_speed"))
     cols = [stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed"]
     return avgs.select(*cols)
 
@@ -88,7 +88,7 @@ def late_rows_per_window(reports: DataFrame, size_s: int = AVG_SIZE_S, slide_s:
     pos = report_positions(reports, buckets)
     rows = with_window_ends(pos.where(F.col("speed").isNotNull()), size_s, slide_s)
     left_out = F.col("prior_max").isNotNull() & (F.col("end_s") <= F.col("prior_max"))
-    agg = rows.groupBy("end_s", "vid").agg(
+    agg = by_window(rows, wide_shuffle(reports)).agg(
         F.sum("copies").alias("all_reports"),
         F.sum(F.when(left_out, F.col("copies")).otherwise(F.lit(0))).alias("left_out"))
     return agg.where(F.col("left_out") > 0).select(
@@ -164,7 +164,7 @@ def _strict_alert_positions(reports: DataFrame, delay_s: int, size_s: int, slide
     pos = positions if positions is not None else report_positions(reports, buckets)
     averages = bounded_delay_avg(reports, delay_s, size_s, slide_s, positions=pos)
     on_time = pos.where(~is_late(delay_s=delay_s))
-    joined = interval_join(averages, on_time, size_s, slide_s, report_cols=("copies",))
+    joined = interval_join(averages, on_time, size_s, slide_s, report_cols=("copies",), partitions=wide_shuffle(reports))
     return strong_brake_filter(joined, avg_above, speed_below)
 
 

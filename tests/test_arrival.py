@@ -5,10 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from roadtime.operators import arrival
 from roadtime.operators.arrival import arrival_positions
 from roadtime.operators.replicate import expand_copies
 from roadtime.operators.windows import sliding_avg_speed
-from roadtime.plans.disorder import disorder_audit, late_data_avg
+from roadtime.plans.delays import delay_tradeoff
+from roadtime.plans.disorder import disorder_audit, late_data_avg, late_rows_per_window, strict_brake_alerts
 
 
 def _feed(seed, n=400):
@@ -99,3 +101,14 @@ def test_ranges_of_a_large_table_stay_small(spark, monkeypatch):
         want[i] = best
         best = i - i % 7 * 3 if best is None else max(best, i - i % 7 * 3)
     assert {r.report_id: r.prior_max for r in pos.collect()} == want
+
+
+def test_a_large_table_gets_more_tasks_than_the_session_has(spark, monkeypatch):
+    rows = _df(spark, _feed(5))
+    jobs = {late_data_avg: 1, late_rows_per_window: 1, strict_brake_alerts: 1, delay_tradeoff: 0}
+    before = {job: sorted(map(tuple, job(rows).collect()), key=repr) for job in jobs}
+    monkeypatch.setattr(arrival, "RANGE_ROWS", 20)
+    for job, wide in jobs.items():
+        found = job(rows)
+        assert sorted(map(tuple, found.collect()), key=repr) == before[job]
+        assert not wide or found.rdd.getNumPartitions() >= 20
