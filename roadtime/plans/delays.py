@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from roadtime.functions.speed import mean_speed_of
 from roadtime.functions.time import end_from_stamp, stamp_ms
-from roadtime.operators.arrival import is_late
+from roadtime.operators.arrival import is_late, wide_shuffle
 from roadtime.operators.join import interval_join
 from roadtime.operators.scans import extreme_beside, in_ranges
-from roadtime.operators.windows import with_window_ends
+from roadtime.operators.windows import by_window, with_window_ends
 from roadtime.plans.disorder import WATERMARK_DELAYS, report_positions
 from roadtime.schema import AVG_ABOVE, SPEED_BELOW
 from roadtime.session import scratch_path
@@ -34,9 +34,10 @@ def _alerts(reports: DataFrame, delays: Sequence[int], buckets: int | None) -> D
 
     in_time = [F.col("prior_max").isNull() | (F.col("end_s") > F.col("prior_max") - F.lit(d)) for d in delays]
     means = F.array(*map(mean_where, [*in_time, F.lit(True)]))
-    averages = with_window_ends(positions).groupBy("end_s", "vid").agg(means.alias("avg_speed"))
+    tasks = wide_shuffle(positions)
+    averages = by_window(with_window_ends(positions), tasks).agg(means.alias("avg_speed"))
     averages = averages.where(F.exists("avg_speed", lambda a: a > AVG_ABOVE)).select(stamp_ms(F.col("end_s")).alias("window_ts_ms"), "vid", "avg_speed")
-    joined = interval_join(averages, positions.where(F.col("speed") < SPEED_BELOW), keep_window=True, report_cols=("arrival_ts", "prior_max"))
+    joined = interval_join(averages, positions.where(F.col("speed") < SPEED_BELOW), keep_window=True, partitions=tasks, report_cols=("arrival_ts", "prior_max"))
     fast = [F.coalesce(F.col("avg_speed")[k] > AVG_ABOVE, F.lit(False)) for k in range(len(delays) + 1)]
     return joined.select("time_s", "vid", "speed", end_from_stamp().alias("end_s"), F.unix_micros("arrival_ts").alias("arrival_us"), fast[-1].alias("is_true"),
                          F.array(*[f & ~is_late(delay_s=d) for f, d in zip(fast, delays)]).alias("issued"))
