@@ -18,8 +18,8 @@ def state_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False,
     The shuffle width (``n``), the state store and the watermark policy are fixed
     for the life of a checkpoint, so they are chosen at first start.  ``rocksdb`` keeps window and
     join state in RocksDB on local disk instead of the executor heap, which is what
-    large per-vehicle state needs.  It looks up every row before a write to count what it holds,
-    which takes a tenth of a query's time, so only ``count_state`` has it do so.
+    large per-vehicle state needs.  To count what it holds, it would look up
+    every row before a write, so only ``count_state`` has it do so.
     """
     # Every branch of the braking chain reads one source under one watermark
     # definition, and Catalyst may push a filter (``speed < 10``) below the watermark
