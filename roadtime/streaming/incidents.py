@@ -9,6 +9,7 @@ from roadtime.functions.time import event_time
 from roadtime.operators.argmax import with_brake_factor
 from roadtime.operators.projection import strong_brake_filter
 from roadtime.plans.incidents import INCIDENT_GAP_S
+from roadtime.schema import SPEED_BELOW
 from roadtime.streaming.jobs import ORIGIN_S, WATERMARK_DELAY, stream_interval_join, stream_sliding_avg, with_recent_average
 
 DISORDER_S = 60
@@ -25,9 +26,14 @@ def live_incidents(reports: DataFrame, disorder_s: int = DISORDER_S, gap_s: int
     # One millisecond more than asked for: a row exactly at the watermark counts as late, and
     # an alert exactly at the end of a session starts a new one.
     known = reports.select("report_id", "time_s", "vid", "speed", event_time("time_s", ORIGIN_S).alias("event_time"))
-    once = known.withWatermark("event_time", f"{disorder_s * 1000 + 1} milliseconds").dropDuplicates(["report_id", "event_time"])
-    essential = once.select("time_s", "vid", "speed", "event_time")
-    alerts = strong_brake_filter(stream_interval_join(stream_sliding_avg(essential), essential, salts=salts)).where("speed >= 0")
+    known = known.withWatermark("event_time", f"{disorder_s * 1000 + 1} milliseconds")
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["report_id", "event_time"]).select("time_s", "vid", "speed", "event_time")
+
+    # Copies are equal, so only the ids of slow reports need be remembered to find the alerts.
+    slow = once(known.where((F.col("speed") >= 0) & (F.col("speed") < SPEED_BELOW)))
+    alerts = strong_brake_filter(stream_interval_join(stream_sliding_avg(once(known)), slow, salts=salts))
     session = F.session_window("event_time", f"{gap_s * 1000 + 1} milliseconds")
     return with_brake_factor(alerts).groupBy(session, "vid").agg(
         F.min("time_s").alias("start_s"), F.max("time_s").alias("end_s"), F.count("*").alias("alerts"), F.max("brake_factor").alias("brake_factor"),

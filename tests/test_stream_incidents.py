@@ -58,3 +58,15 @@ def test_reports_of_a_minute_share_one_row_of_state(spark, scratch):
     assert 0 < max(held) < 20
     # The first window ends at 30, and the reports from then on have its average.
     assert spark.read.parquet(f"{scratch}/out").count() == 300
+
+
+def test_only_slow_reports_are_remembered_twice(spark, scratch):
+    # Minutes with one report each keep the averages few; all but the last report are fast.
+    reports = spark.createDataFrame([(n, n % 60, 1, 50) for n in range(600)] + [(600, 100, 1, 5), (601, 2000, -1, 0)], SCHEMA)
+    reports.coalesce(1).write.parquet(f"{scratch}/in")
+    stream = live_incidents(typed_report_stream(spark, f"{scratch}/in", reports.schema))
+    query = start_to_files(stream, f"{scratch}/out", f"{scratch}/checkpoint", partitions=2, count_state=True)
+    run_to_end(query)
+    held = [sum(operator.numRowsTotal for operator in p.stateOperators) for p in query.recentProgress]
+    assert 600 < max(held) < 700
+    assert [r[:4] for r in spark.read.parquet(f"{scratch}/out").collect()] == [(1, 100, 100, 1)]
