@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtime.operators.argmax import hardest_brake, with_brake_factor
+from roadtime.operators.arrival import wide_shuffle
 from roadtime.operators.asof import BLOCK_S, nearest_rows
 from roadtime.operators.join import interval_join
 from roadtime.operators.projection import project_essential, strong_brake_filter
@@ -41,11 +42,11 @@ def brake_incidents(reports: DataFrame, gap_s: int = INCIDENT_GAP_S, moving_from
     return spans.join(resumed, ["vid", "end_s"], "left").select("vid", "start_s", "end_s", "alerts", "brake_factor", "resumed_s")
 
 
-def placed_alerts(reports: DataFrame) -> DataFrame:
+def placed_alerts(reports: DataFrame, tasks: int | None = None) -> DataFrame:
     """Alerts with a measured speed and their place: ``time_s, vid, xway, dir, pos``, each once."""
     columns = ("xway", "dir", "pos")
     essential = project_essential(reports, keep=columns).where(F.col("speed").isNotNull())
-    joined = interval_join(sliding_avg_speed(essential), essential, report_cols=columns)
+    joined = interval_join(sliding_avg_speed(essential, tasks=tasks), essential, report_cols=columns)
     return strong_brake_filter(joined).where("speed >= 0").select("time_s", "vid", *columns).distinct()
 
 
@@ -54,20 +55,25 @@ def brake_warnings(reports: DataFrame, within_s: int = WARNING_S, within_ft: int
 
     An alert warns the same road and direction for ``within_s`` seconds and ``within_ft`` feet
     back, both inclusive.  Road and time are cut into cells of that size, so an alert
-    reaches two cells each way and meets only the reports in them.
+    reaches two cells each way and meets only the reports in them.  Copies of a report share its
+    cell, so what warns it is counted where it is found.  On busier roads a report has more
+    alerts ahead of it, so a large table has a task for each quarter of a million reports.
     """
+    tasks, cell = wide_shuffle(reports), ("xway", "dir", "cell_s", "cell_ft")
     # Feet in the direction of travel: what is behind has fewer of them.
     along = F.when(F.col("dir") == 0, F.col("pos").cast("long")).when(F.col("dir") == 1, -F.col("pos").cast("long"))
     cell_s, cell_ft = max(within_s, 1), max(within_ft, 1)
-    alerts = placed_alerts(reports).select("xway", "dir", F.col("vid").alias("braking"), F.col("time_s").alias("braked_s"), along.alias("ahead_ft")).where("ahead_ft IS NOT NULL")
+    alerts = placed_alerts(reports, tasks).select("xway", "dir", F.col("vid").alias("braking"), F.col("time_s").alias("braked_s"), along.alias("ahead_ft")).where("ahead_ft IS NOT NULL")
     alerts = (alerts.withColumn("cell_s", F.explode(F.expr(f"sequence(braked_s div {cell_s}, (braked_s + {within_s}) div {cell_s})")))
               .withColumn("cell_ft", F.explode(F.expr(f"sequence((ahead_ft - {within_ft}) div {cell_ft}, ahead_ft div {cell_ft})"))))
     warned = reports.select("report_id", "time_s", "vid", "xway", "dir", along.alias("at_ft")).where("at_ft IS NOT NULL")
     warned = warned.withColumn("cell_s", F.expr(f"time_s div {cell_s}")).withColumn("cell_ft", F.expr(f"at_ft div {cell_ft}"))
     close = (F.col("vid") != F.col("braking")) & (F.col("time_s") - F.col("braked_s")).between(0, within_s) & (F.col("ahead_ft") - F.col("at_ft")).between(0, within_ft)
-    met = warned.join(alerts, ["xway", "dir", "cell_s", "cell_ft"]).where(close)
-    return met.groupBy("report_id", "time_s", "vid").agg(
-        F.countDistinct("braking").alias("braking_vehicles"), F.min(F.col("ahead_ft") - F.col("at_ft")).cast("int").alias("nearest_ft"))
+    if tasks:
+        warned, alerts = (rows.repartition(4 * tasks, *cell) for rows in (warned, alerts))
+    met = warned.join(alerts, [*cell]).where(close)
+    return met.groupBy(*cell, "report_id", "time_s", "vid").agg(
+        F.countDistinct("braking").alias("braking_vehicles"), F.min(F.col("ahead_ft") - F.col("at_ft")).cast("int").alias("nearest_ft")).drop(*cell)
 
 
 def conflicting_vehicles(reports: DataFrame) -> DataFrame:

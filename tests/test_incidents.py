@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from roadtime.operators import arrival
 from roadtime.operators.asof import nearest_rows
 from roadtime.operators.spans import join_spans
 from roadtime.plans.incidents import brake_incidents, brake_warnings, conflicting_vehicles, query_places
@@ -57,6 +58,16 @@ def test_warnings(spark):
     assert found == {(40, 7, 1, 0), (100, 7, 1, 5280), (101, 7, 1, 2000), (60, 7, 1, 999), (60, 7, 1, 5280)}
 
 
+def test_warnings_of_a_large_table_use_more_tasks(spark, monkeypatch):
+    table = reports(spark, [*fast(1, 0, 10), (40, 1, 5, 0, 10_000), *((50, vid, 30, 0, 9_000) for vid in range(2, 40))])
+    expected = rows(brake_warnings(table))
+    monkeypatch.setattr(arrival, "RANGE_ROWS", 2)
+    found = brake_warnings(table.union(table))
+    tasks = 4 * arrival.wide_shuffle(table.union(table))
+    assert f", {tasks}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert len(expected) == 38 and rows(found) == expected
+
+
 def test_conflicts(spark):
     table = reports(spark, [*fast(1, 0, 10), (40, 1, 5), (40, 1, 5, 1), (50, 1, 60), (50, 1, 60), *fast(2, 0, 0), (0, 2, 60, 0, None), (0, 2, 60, 0, 9, 2)])
     assert rows(conflicting_vehicles(table)) == [(1, 4, 1, 2, 1)]
