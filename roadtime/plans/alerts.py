disorder_traces: read and check the lines once for all traces

Symptom: The job read and parsed every report line seven times: twice to sort the input trace, and again for each other trace, the latest time and both sides of the join. It also computed the window averages twice.
Evidence: On 1.9 million lines it read 18.1 million rows, 4.7 million of them its own traces read back. CPU was 3,127 seconds a GB.
Fix: While traces are written, the checked reports and the averages are kept on the executors' disks and shared by all traces. Only the columns that a trace needs are kept, and both are released at the end.
Effect: at 1 GB of input CPU 2260 -> 909 s, shuffle 0.98 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.22 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 12523 -> 3740 s, shuffle 5.88 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 38.04 -> 37.56 GB, longest task 138 -> 37 s, peak JVM execution memory of a task 570 -> 352 MB; with hot keys, at 1 GB of input CPU 2311 -> 795 s, shuffle 0.98 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.22 GB, longest task 55 -> 17 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -33,6 +33,7 @@ from roadtime.schema import (
     PERIOD_S,
     SPEED_BELOW,
 )
+from roadtime.session import kept_on_disk
 from roadtime.sinks.trace import TraceRun, as_run
 
 REPORT_TRACE_FIELDS = ("time_s", "type", "vid", "speed", "xway", "lane", "dir", "seg", "pos")
@@ -62,20 +63,20 @@ def brake_alerts(reports: DataFrame, trace_dir: str | TraceRun | None = None, si
     """
     run = as_run(reports.sparkSession, trace_dir)
     if run:
-        run.tap(reports, "input", "Report", REPORT_TRACE_FIELDS, order=input_order)
+        reports = reports.select(*dict.fromkeys(REPORT_TRACE_FIELDS + (input_order or ())))
     essential = project_essential(reports)
-    if run:
-        run.tap(essential, "essential", "Essential", ("time_s", "vid", "speed"))
-    essential = essential.where(F.col("speed").isNotNull())
-    averages = sliding_avg_speed(essential, size_s, slide_s)
-    if run:
-        closed = closed_windows(averages, reports)
-        run.tap(closed, "average", "Average", ("window_ts_ms", "vid", "avg_speed"),
-                event_ms=F.col("window_ts_ms"))
-    joined = interval_join(averages, essential, size_s, slide_s, lower_s, upper_s, partitions=partitions)
+    measured = essential.where(F.col("speed").isNotNull())
+    averages = sliding_avg_speed(measured, size_s, slide_s)
+    joined = interval_join(averages, measured, size_s, slide_s, lower_s, upper_s, partitions=partitions)
     alerts = strong_brake_filter(joined, avg_above, speed_below)
     if run:
-        run.tap(alerts, "alert", "Joined", ("time_s", "vid", "speed", "avg_speed"))
+        # Every tap needs the reports, and two need the averages.
+        with kept_on_disk(reports), kept_on_disk(averages):
+            run.tap(reports, "input", "Report", REPORT_TRACE_FIELDS, order=input_order)
+            run.tap(essential, "essential", "Essential", ("time_s", "vid", "speed"))
+            run.tap(closed_windows(averages, reports), "average", "Average", ("window_ts_ms", "vid", "avg_speed"),
+                    event_ms=F.col("window_ts_ms"))
+            run.tap(alerts, "alert", "Joined", ("time_s", "vid", "speed", "avg_speed"))
     return alerts
 
 

@@ -143,3 +143,30 @@ def test_extreme_times_change_no_alert(spark):
         got = [sorted(map(tuple, job(spark.createDataFrame([("f", n, x) for n, x in enumerate(lines)], "path string, line_no int, line string")).collect()))
                for lines in (plain, plain + extreme)]
         assert got[0] == got[1] and got[0]
+
+
+def test_traced_job_checks_each_line_once(spark, scratch):
+    """Four taps, a sort and a join use the reports; the lines are made up for the test."""
+    from roadtime.plans.lines import disorder_traces
+    from roadtime.sinks.trace import read_trace_run
+    texts = ["0,70,7,5,0,1,0,2,10600", "0,10,7,40,0,1,0,2,10600", "0,10,7,40,0,1,0,2,10600", "", None, "0,10,7", "0,90,8,33,0,1,0,2,10600"]
+    seen, kept = spark.sparkContext.accumulator(0), len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def delivered(line):
+        seen.add(1)
+        return line
+
+    lines = spark.createDataFrame([("f", n, x) for n, x in enumerate(texts)], "path string, line_no int, line string")
+    alerts = disorder_traces(lines.withColumn("line", F.udf(delivered)("line")), scratch)
+    assert seen.value == len(texts)
+
+    got = {tap: [] for tap in ("input", "essential", "average", "alert")}
+    for r in read_trace_run(spark, f"{scratch}/run=0").collect():
+        got[r.tap].append(r.line)
+    assert sorted(got["input"]) == sorted(f"timestamp: {t}000 -- Report{{time_s={t}, type=0, vid={v}, speed={s}, xway=0, lane=1, dir=0, seg=2, pos=10600}}"
+                                          for t, v, s in [(70, 7, 5), (10, 7, 40), (10, 7, 40), (90, 8, 33)])
+    assert len(got["essential"]) == 4
+    assert sorted(got["average"]) == [f"timestamp: {ms} -- Average{{window_ts_ms={ms}, vid=7, avg_speed={avg}}}" for ms, avg in [(29999, "40.0"), (89999, "28.333334")]]
+    assert got["alert"] == ["timestamp: 70000 -- Joined{time_s=70, vid=7, speed=5, avg_speed=40.0}"]
+    assert [tuple(r) for r in alerts.collect()] == [(70, 7, 5, 40.0)]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
