stream_interval_join: aggregate by vehicle and minute where the join comes last

Symptom: Most CPU time went into the state of the stream-stream join, which stores, looks up and removes every single report and average.
Evidence: On 4.8 million reports the query took 4,179 CPU seconds a GB (JVM 4,121, GC 48, no Python workers). Its four slowest stages were all the join, with 41 to 73 CPU seconds each.
Fix: A caller can now say that no later stage works with event time (last_stage). The join over one slide then runs as the existing aggregation by vehicle and minute, whose state has one row for all reports of a vehicle's minute. Queries with a later stage keep the join. A checkpoint made with the join can't be continued with last_stage.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3015 -> 2222 s, shuffle 2.84 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.32 GB, longest task 54 -> 29 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 18953 -> 10972 s, shuffle 21.15 -> 23.15 GB, spill 0.00 -> 0.22 GB, read 14.01 -> 13.96 GB, longest task 87 -> 36 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2776 -> 2012 s, shuffle 2.81 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.23 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -76,15 +76,24 @@ def with_join_keys(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LOWER_S,
 
 
 def stream_interval_join(avgs: DataFrame, ess: DataFrame, lower_s: int = JOIN_LOWER_S,
-                         upper_s: int = JOIN_UPPER_S, salts: int = 1) -> DataFrame:
+                         upper_s: int = JOIN_UPPER_S, salts: int = 1, last_stage: bool = False) -> DataFrame:
     """Averages joined to the same vehicle's reports ``lower_s`` to ``upper_s`` later.
 
     The average's event time is its window end minus 1 µs, which selects the same
     whole-second reports as the end minus 1 ms stamp.  The joined row keeps the
     report's event time.  ``salts`` splits busy vehicles (see ``with_join_keys``).
+
+    ``last_stage`` tells that no other stage that works with event time follows.  The join
+    over one slide is then an aggregation by vehicle and minute, which needs far less work
+    on its state (see ``with_recent_average``).
     """
-    a, ess, cond = with_join_keys(avgs.select("vid", "avg_speed", "avg_time"), ess, lower_s, upper_s, salts)
-    return ess.where(F.col("speed").isNotNull()).join(a, cond, "inner").select("time_s", "vid", "speed", "avg_speed", "event_time")
+    if last_stage and (lower_s, upper_s) == (0, AVG_SLIDE_S):
+        known = ess.where(F.col("vid").isNotNull())  # unlike groups, joins don't match nulls
+        joined = with_recent_average(avgs, known, salts).where(F.col("avg_speed").isNotNull())
+    else:
+        a, ess, cond = with_join_keys(avgs.select("vid", "avg_speed", "avg_time"), ess, lower_s, upper_s, salts)
+        joined = ess.where(F.col("speed").isNotNull()).join(a, cond, "inner")
+    return joined.select("time_s", "vid", "speed", "avg_speed", "event_time")
 
 
 def with_recent_average(avgs: DataFrame, ess: DataFrame, salts: int = 1) -> DataFrame:

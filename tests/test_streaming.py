@@ -186,16 +186,20 @@ def test_rows_without_speed_advance_the_watermark(spark, scratch):
     assert rows(avgs) == [(29999, 1, 30.0), (89999, 1, 30.0), (149999, 1, 40.0), (209999, 1, 50.0)]
 
 
-@pytest.mark.parametrize("salts", [1, 4])
-def test_stream_join_equals_batch_join(spark, scratch, salts):
-    table = reports(spark, TWO_VEHICLES + EDGE_CASES)
+@pytest.mark.parametrize("salts, last_stage", [(1, False), (4, False), (1, True), (4, True)])
+def test_stream_join_equals_batch_join(spark, scratch, salts, last_stage):
+    """Also for repeated reports, and for those without a vehicle, which meet no average."""
+    table = reports(spark, TWO_VEHICLES + TWO_VEHICLES[-3:] + EDGE_CASES + [(t, None, 30) for t in range(0, 400, 20)])
 
     def build(s):
         ess = sj.watermarked(s)
-        return sj.stream_interval_join(sj.stream_sliding_avg(ess), ess, salts=salts).drop("event_time")
+        joined = sj.stream_interval_join(sj.stream_sliding_avg(ess), ess, salts=salts, last_stage=last_stage)
+        assert ("Join" in joined._jdf.queryExecution().analyzed().toString()) != last_stage
+        return joined
 
     got = _run_two_rounds(spark, scratch, table, build)
-    assert rows(got) == rows(joined_reports(table)) and got.count() > 0
+    assert rows(got.drop("event_time")) == rows(joined_reports(table)) and got.count() > 0
+    assert got.where(F.unix_seconds("event_time") != F.col("time_s") + sj.ORIGIN_S).count() == 0
 
 
 def test_hardest_brake_stream_traces_joined_rows_and_winners(spark, scratch):
